@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from benefitlens.operators.joins import left_join_spreading_nulls
 from benefitlens.sources.lookup import ENRICHMENT_FIELDS, EnrichmentDefaults
 
 
@@ -38,7 +39,8 @@ def enrich_by_domain(df: DataFrame, attributes: DataFrame, defaults: EnrichmentD
     """Add ``enrich_industry, enrich_revenue, enrich_headcount`` by exact domain
     match; matched attribute nulls are kept as nulls."""
     dims = attribute_dimension(attributes)
-    joined = df.join(dims, df[domain_col] == dims["attr_domain"], "left")
+    salt = F.xxhash64(*[F.col(c) for c in df.columns])
+    joined = left_join_spreading_nulls(df, dims, domain_col, "attr_domain", salt)
     matched = F.col("attr_domain").isNotNull()
     keep = [F.col(c) for c in df.columns]
     return joined.select(*keep, *enrichment_columns(matched, defaults))

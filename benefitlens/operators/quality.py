@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from benefitlens.functions.ein import normalize_ein
 from benefitlens.functions.text import clean_email, load_domain
 from benefitlens.operators.enrich import attribute_dimension, enrichment_columns
+from benefitlens.operators.joins import left_join_spreading_nulls
 from benefitlens.sources.lookup import ENRICHMENT_FIELDS, EnrichmentDefaults
 from benefitlens.sources.tables import POSITION
 
@@ -69,7 +70,8 @@ def annotate(source: str, df: DataFrame, defaults: EnrichmentDefaults,
         out = out.withColumn("company_domain", load_domain("email"))
         dims = _domain_dimension(lookup, attributes)
         if dims is not None:
-            out = out.join(dims, out["company_domain"] == dims["dim_domain"], "left")
+            out = left_join_spreading_nulls(out, dims, "company_domain", "dim_domain",
+                                            F.col(POSITION))
             if lookup is not None:
                 out = out.withColumn("company_ein", F.coalesce("company_ein", "lookup_ein"))
         matched = F.col("attr_domain").isNotNull() if attributes is not None else F.lit(False)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from benefitlens.functions.ein import squeeze_ein
 from benefitlens.functions.grading import DEFAULT_BANDS, severity
 from benefitlens.functions.text import roster_domain, roster_email
+from benefitlens.operators.joins import left_join_spreading_nulls
 
 DOMAIN_FIRST = "domain"
 EXPLICIT_FIRST = "explicit"
@@ -42,7 +43,7 @@ def resolve_company(rows: DataFrame, companies: DataFrame, prefer: str = DOMAIN_
     dims = companies.select(F.col("domain").alias("c_domain"),
                             F.col("company_ein").alias("c_ein"))
     if prefer == DOMAIN_FIRST:
-        joined = rows.join(dims, rows["domain"] == dims["c_domain"], "left")
+        joined = left_join_spreading_nulls(rows, dims, "domain", "c_domain", F.col("person_id"))
         resolved = F.coalesce("c_ein", "row_ein")
     elif prefer == EXPLICIT_FIRST:
         cond = (rows["domain"] == dims["c_domain"]) & rows["row_ein"].isNull()

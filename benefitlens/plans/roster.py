@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from benefitlens.functions.ein import normalize_ein, squeeze_ein
 from benefitlens.functions.text import clean_email, load_domain, roster_domain, roster_email
 from benefitlens.operators import reconcile
+from benefitlens.operators.joins import left_join_spreading_nulls
 from benefitlens.plans.quality import clean_validate_source
 from benefitlens.sources.lookup import load_domain_lookup
 from benefitlens.sources.tables import TableFolder
@@ -80,7 +81,7 @@ def employee_ein_explicit_first_table(spark: SparkSession, tables_dir: str) -> D
     rows = t.feed("employees").select(
         "person_id", load_domain(clean_email("email")).alias("domain"),
         normalize_ein("company_ein").alias("own_ein"))
-    joined = rows.join(lookup, rows["domain"] == lookup["lookup_domain"], "left")
+    joined = left_join_spreading_nulls(rows, lookup, "domain", "lookup_domain", F.col("person_id"))
     return joined.select("person_id",
                          F.coalesce("own_ein", "lookup_ein").alias("company_ein")).distinct()
 
