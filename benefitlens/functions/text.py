@@ -12,13 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters removed around a value by the load's strip: every Unicode
-# White_Space or separator character, plus the information separators
-# U+001C..U+001F that Python's str.strip() also removes.
-_ANY_WS = r"\s\p{Z}\x{1C}-\x{1F}\x{85}"
-STRIP_PATTERN = rf"(?U)^[{_ANY_WS}]+|[{_ANY_WS}]+$"
+# White_Space character plus the information separators U+001C..U+001F, the
+# same set Python's str.strip() removes. In order: tab, line feed, vertical
+# tab, form feed, carriage return, U+001C..U+001F, space, next line, no-break
+# space, ogham space mark, en quad through hair space (U+2000..U+200A), line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space, ideographic space.
+ANY_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                  + "".join(chr(c) for c in range(0x2000, 0x200B))
+                  + "\u2028\u2029\u202f\u205f\u3000")
 
 # Characters removed around a value by the roster's trim: space and no-break space.
-ROSTER_TRIM_PATTERN = "^[ \u00a0]+|[ \u00a0]+$"
+ROSTER_TRIM = " \u00a0"
 
 # A clean address after lower-casing: local part, one @, host, dot suffix of 2+ letters.
 EMAIL_PATTERN = r"^[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}$"
@@ -30,7 +35,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing whitespace of any Unicode kind."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    return F.trim(_col(c), F.lit(ANY_WHITESPACE))
 
 
 def clean_email(c: Column | str) -> Column:
@@ -47,7 +52,7 @@ def load_domain(clean: Column | str) -> Column:
 
 def roster_email(c: Column | str) -> Column:
     """The roster's normalised email: spaces and no-break spaces trimmed, lower case."""
-    return F.lower(F.regexp_replace(_col(c), ROSTER_TRIM_PATTERN, ""))
+    return F.lower(F.trim(_col(c), F.lit(ROSTER_TRIM)))
 
 
 def roster_domain(norm: Column | str) -> Column:

@@ -24,6 +24,13 @@ def test_clean_email(spark):
         "a@b.org", None, None, None, "x.y+z@sub.example.com", None, None, None, "a@b.org", "a@b.org"]
 
 
+def test_strip_covers_unicode_whitespace(spark):
+    odd = "\u3000\u00a0\x1c\u2009"
+    assert _one_col(spark, [f"{odd}A@B.org{odd}\x85"], clean_email) == ["a@b.org"]
+    assert _one_col(spark, [f"{odd}123456789\u2028"], normalize_ein) == ["12-3456789"]
+    assert _one_col(spark, ["\u00a0 X@Y.example\t"], roster_email) == ["x@y.example\t"]
+
+
 def test_clean_email_is_idempotent(spark):
     values = [" A@B.org ", "x.y@z.example", "bad"]
     once = _one_col(spark, values, clean_email)
