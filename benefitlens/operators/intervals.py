@@ -68,9 +68,10 @@ def coverage_gaps(plans: DataFrame, companies: DataFrame, min_gap_days: int = 7,
     gaps = gaps_between_neighbours(plans, min_gap_days)
     names = companies.select("company_ein", "company_name")
     labelled = gaps.join(names, "company_ein", "left")
-    ordered = labelled.orderBy(F.col("company_ein").asc_nulls_last(),
-                               F.col("plan_type").asc_nulls_last(),
-                               F.col("gap_start").asc_nulls_last())
+    # Required order first; the remaining keys only make ties deterministic.
+    ordered = labelled.orderBy(*[F.col(c).asc_nulls_last() for c in (
+        "company_ein", "plan_type", "gap_start", "gap_end", "previous_carrier",
+        "resuming_carrier", "next_carrier", "prev_start_date")])
     if detail:
         return ordered.select("company_ein", "plan_type", "company_name", "gap_start",
                               "gap_end", "gap_length_days", "previous_carrier",

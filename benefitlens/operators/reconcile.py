@@ -88,7 +88,7 @@ def reconcile(observed: DataFrame, expected: DataFrame, companies: DataFrame,
                  / F.col("expected").cast("double"))
     graded = compared.withColumn("pct_diff", pct)
     return (graded.join(names, "company_ein", "inner")
-            .orderBy(F.col("company_name").asc_nulls_last())
+            .orderBy(F.col("company_name").asc_nulls_last(), F.col("company_ein").asc_nulls_last())
             .select("company_name", "expected",
                     F.coalesce("observed", F.lit(0)).cast("long").alias("observed"),
                     "pct_diff", severity("pct_diff", bands).alias("severity")))

@@ -1,6 +1,7 @@
 -- Gaps of more than 7 days between consecutive plans of one company and plan type.
 WITH ordered AS (
     SELECT company_ein, plan_type, carrier_name, start_date, end_date,
+           LAG(start_date) OVER w AS prev_start_date,
            LAG(end_date) OVER w AS prev_end_date,
            LAG(carrier_name) OVER w AS previous_carrier,
            LEAD(carrier_name) OVER w AS next_carrier
@@ -17,4 +18,5 @@ SELECT c.company_name,
 FROM ordered o
 LEFT JOIN companies c ON c.company_ein = o.company_ein
 WHERE o.prev_end_date IS NOT NULL AND o.start_date - o.prev_end_date > 7
-ORDER BY o.company_ein, o.plan_type, o.prev_end_date
+ORDER BY o.company_ein, o.plan_type, o.prev_end_date, o.start_date, o.previous_carrier,
+         o.carrier_name, o.next_carrier, o.prev_start_date
