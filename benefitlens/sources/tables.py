@@ -91,6 +91,18 @@ def with_positions(raw: DataFrame, columns: list | None = None) -> DataFrame:
             .drop("__file__", "__row_index__", "__offset__"))
 
 
+TABLES = ("companies", "domain_lookup", "expected_roster", "employees", "plans", "claims",
+          "domain_attributes", "enrich_defaults", "load_state")
+
+
+def register_tables(spark: SparkSession, tables_dir: str, names=TABLES) -> list[str]:
+    """Register each table of a folder as a temporary view of the same name,
+    for use from SQL. Returns the names registered."""
+    for name in names:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return list(names)
+
+
 class TableFolder:
     """The tables of one folder (``<name>.parquet`` each), read on demand."""
 
