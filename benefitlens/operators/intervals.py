@@ -80,6 +80,19 @@ def coverage_gaps(plans: DataFrame, companies: DataFrame, min_gap_days: int = 7,
                           "previous_carrier", "next_carrier")
 
 
+def carrier_switches(plans: DataFrame) -> DataFrame:
+    """Each change of carrier between consecutive plans of a company and plan
+    type: the plan that starts with a different carrier than the one before
+    it (null carriers count as a carrier of their own)."""
+    n = plan_neighbours(plans)
+    changed = ~F.col("carrier_name").eqNullSafe(F.col("previous_carrier"))
+    return (n.where(F.col("prev_start_date").isNotNull() & changed)
+            .select(*GROUP, F.col("start_date").alias("switch_date"),
+                    F.col("previous_carrier").alias("from_carrier"),
+                    F.col("carrier_name").alias("to_carrier"),
+                    F.col("prev_end_date").alias("previous_end_date")))
+
+
 def _with_coverage_before(plans: DataFrame, min_gap_days: int) -> DataFrame:
     w = plan_window()
     before = w.rowsBetween(Window.unboundedPreceding, -1)

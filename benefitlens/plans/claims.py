@@ -51,6 +51,11 @@ def prior_period_spikes_report(spark: SparkSession, tables_dir: str) -> DataFram
     return timeseries.prior_period_spikes(t.feed("claims"), t.table("companies"))
 
 
+def monthly_claim_cost_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim cost per company, claim type and month, with reversals."""
+    return timeseries.monthly_cost_by_type(_claims(spark, tables_dir))
+
+
 def dedupe_claims_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per distinct claims row with its number of copies."""
     return dedupe_with_counts(_claims(spark, tables_dir))

@@ -30,6 +30,11 @@ def running_max_gaps_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.running_max_gaps(TableFolder(spark, tables_dir).feed("plans"))
 
 
+def carrier_switches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of carrier between consecutive plans."""
+    return intervals.carrier_switches(TableFolder(spark, tables_dir).feed("plans"))
+
+
 def coverage_spans_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous coverage spans bridging breaks of up to 7 days."""
     return intervals.coverage_spans(TableFolder(spark, tables_dir).feed("plans"))
