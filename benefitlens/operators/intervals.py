@@ -1,38 +1,122 @@
 """Plan intervals per company and plan type: neighbours, gaps and spans.
 
 Plans are grouped by ``company_ein`` and ``plan_type`` exactly as stored and
-ordered by start date, end date and carrier, nulls last. One window
-specification serves every offset, so a report costs one shuffle on the group
-keys and one sort; a group holds one company's renewals of one plan type.
+ordered by start date, end date and carrier, nulls last, then by scan
+position, which makes the order total.
+
+One company may hold a large share of all plans, so a group is never handed
+to a single task. The plans are range-partitioned on the whole order; each
+range (a *chunk*) is bounded in size, and a group too large for one task
+spans consecutive chunks. Windows run per group and chunk, and what crosses
+a chunk boundary (the neighbour on the other side, the running maximum end
+date, the number of spans so far) is carried over from a table with one row
+per chunk, so only a table bounded by the number of partitions is broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 GROUP = ("company_ein", "plan_type")
+CHUNK = "_chunk"
+SEQ = "_row_seq"
+
+
+def _order_cols(tie_breakers: Sequence[str]) -> tuple[str, ...]:
+    return ("start_date", "end_date", *tie_breakers)
+
+
+def _total_order(tie_breakers: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_last() for c in (*GROUP, *_order_cols(tie_breakers), SEQ)]
 
 
 def plan_window(tie_breakers: Sequence[str] = ("carrier_name",)) -> WindowSpec:
-    """Window over one company's plans of one type in coverage order."""
-    order = [F.col("start_date").asc_nulls_last(), F.col("end_date").asc_nulls_last()]
-    order += [F.col(c).asc_nulls_last() for c in tie_breakers]
-    return Window.partitionBy(*GROUP).orderBy(*order)
+    """Window over one chunk of one company's plans of one type, in coverage order."""
+    order = [F.col(c).asc_nulls_last() for c in (*_order_cols(tie_breakers), SEQ)]
+    return Window.partitionBy(*GROUP, CHUNK).orderBy(*order)
+
+
+def in_chunks(plans: DataFrame, tie_breakers: Sequence[str] = ("carrier_name",)) -> DataFrame:
+    """The plan columns the interval reports use, range-partitioned on the
+    total order and tagged with the chunk (range) number and scan position.
+
+    Chunk numbers follow the order: every row of chunk ``k`` sorts before
+    every row of chunk ``k + 1``. The scan position lets even exact copies of
+    one plan fall into different chunks; it is stable for a table scan.
+    """
+    cols = list(dict.fromkeys((*GROUP, "carrier_name", *_order_cols(tie_breakers))))
+    ranged = (plans.select(*cols)
+              .withColumn(SEQ, F.monotonically_increasing_id())
+              .repartitionByRange(*_total_order(tie_breakers)))
+    return ranged.withColumn(CHUNK, F.spark_partition_id())
+
+
+def _sort_key(tie_breakers: Sequence[str]) -> Column:
+    """A struct that compares like the total order (nulls last per field)."""
+    fields = []
+    for c in (*GROUP, *_order_cols(tie_breakers)):
+        fields += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c).alias(c)]
+    fields.append(F.col(SEQ).alias(SEQ))
+    if "carrier_name" not in tie_breakers:
+        fields.append(F.col("carrier_name").alias("carrier_name"))
+    return F.struct(*fields)
+
+
+def chunk_bounds(chunked: DataFrame, tie_breakers: Sequence[str] = ("carrier_name",)) -> DataFrame:
+    """One row per chunk: its first row ``lo`` and last row ``hi``.
+
+    Each chunk is one partition, so the aggregation is map-side and the
+    result has as many rows as there are partitions.
+    """
+    key = _sort_key(tie_breakers)
+    return chunked.groupBy(CHUNK).agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+
+
+def _same_group(a: Column, b: Column) -> Column:
+    return F.coalesce(a["company_ein"].eqNullSafe(b["company_ein"])
+                      & a["plan_type"].eqNullSafe(b["plan_type"]), F.lit(False))
+
+
+def _in_first_group(bounds_lo: str = "lo") -> Column:
+    """The row belongs to the group its chunk starts with."""
+    return (F.col("company_ein").eqNullSafe(F.col(bounds_lo)["company_ein"])
+            & F.col("plan_type").eqNullSafe(F.col(bounds_lo)["plan_type"]))
+
+
+def _across_chunks() -> WindowSpec:
+    # Over the per-chunk table only: one row per partition, so one task holds it.
+    return Window.orderBy(CHUNK)
 
 
 def plan_neighbours(plans: DataFrame, tie_breakers: Sequence[str] = ("carrier_name",)) -> DataFrame:
     """Every plan with the dates and carrier of the plan before it and the
     carrier of the plan after it (null at the ends)."""
+    chunked = in_chunks(plans, tie_breakers)
     w = plan_window(tie_breakers)
-    return plans.select(
+    local = chunked.select(
+        *GROUP, "carrier_name", "start_date", "end_date", CHUNK, SEQ,
+        F.lag("start_date").over(w).alias("_prev_start"),
+        F.lag("end_date").over(w).alias("_prev_end"),
+        F.lag("carrier_name").over(w).alias("_prev_carrier"),
+        F.lead("carrier_name").over(w).alias("_next_carrier"))
+    bounds = chunk_bounds(chunked, tie_breakers)
+    prev_hi, next_lo = F.lag("hi").over(_across_chunks()), F.lead("lo").over(_across_chunks())
+    fixes = bounds.select(
+        CHUNK, F.col("lo")[SEQ].alias("_first_seq"), F.col("hi")[SEQ].alias("_last_seq"),
+        F.when(_same_group(prev_hi, F.col("lo")), prev_hi).alias("_before"),
+        F.when(_same_group(next_lo, F.col("hi")), next_lo).alias("_after"))
+    joined = local.join(F.broadcast(fixes), CHUNK)
+    first, last = F.col(SEQ) == F.col("_first_seq"), F.col(SEQ) == F.col("_last_seq")
+    return joined.select(
         *GROUP, "carrier_name", "start_date", "end_date",
-        F.lag("start_date").over(w).alias("prev_start_date"),
-        F.lag("end_date").over(w).alias("prev_end_date"),
-        F.lag("carrier_name").over(w).alias("previous_carrier"),
-        F.lead("carrier_name").over(w).alias("next_carrier"))
+        F.when(first, F.col("_before")["start_date"]).otherwise(F.col("_prev_start")).alias("prev_start_date"),
+        F.when(first, F.col("_before")["end_date"]).otherwise(F.col("_prev_end")).alias("prev_end_date"),
+        F.when(first, F.col("_before")["carrier_name"]).otherwise(F.col("_prev_carrier"))
+        .alias("previous_carrier"),
+        F.when(last, F.col("_after")["carrier_name"]).otherwise(F.col("_next_carrier")).alias("next_carrier"))
 
 
 def gaps_between_neighbours(plans: DataFrame, min_gap_days: int = 7,
@@ -93,19 +177,65 @@ def carrier_switches(plans: DataFrame) -> DataFrame:
                     F.col("prev_end_date").alias("previous_end_date")))
 
 
-def _with_coverage_before(plans: DataFrame, min_gap_days: int) -> DataFrame:
+def _carry_into_first_group(bounds: DataFrame, tails: DataFrame,
+                            combine: dict[str, str]) -> DataFrame:
+    """Per chunk, the tail values of all earlier chunks of the group it starts with.
+
+    ``tails`` holds, per chunk, values over the rows of the chunk's last group
+    (a group continuing into later chunks is always a chunk's last group).
+    Chunks whose last group is ``g`` are consecutive, so a running combine
+    per last group, read at the previous chunk, gives the carry when the
+    previous chunk ends with the group this chunk starts with.
+    """
+    t = bounds.join(tails, CHUNK, "left")
+    hi_group = [F.col("hi")["company_ein"], F.col("hi")["plan_type"]]
+    run = Window.partitionBy(*hi_group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, 0)
+    funcs = {"max": F.max, "sum": F.sum}
+    t = t.select(CHUNK, "lo", "hi", *[funcs[how](F.col(c)).over(run).alias(c) for c, how in combine.items()])
+    prev = _across_chunks()
+    continues = _same_group(F.lag("hi").over(prev), F.col("lo"))
+    return t.select(CHUNK, "lo", *[F.when(continues, F.lag(c).over(prev)).alias(f"_carry_{c}")
+                                   for c in combine])
+
+
+def _last_group_tails(frame: DataFrame, bounds: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Per chunk, aggregates over the rows of the chunk's last group."""
+    last_group = (F.col("company_ein").eqNullSafe(F.col("hi")["company_ein"])
+                  & F.col("plan_type").eqNullSafe(F.col("hi")["plan_type"]))
+    return (frame.join(F.broadcast(bounds.select(CHUNK, "hi")), CHUNK)
+            .where(last_group).groupBy(CHUNK)
+            .agg(*[v.alias(name) for name, v in values.items()]))
+
+
+def _with_coverage_before(plans: DataFrame, min_gap_days: int) -> tuple[DataFrame, DataFrame]:
+    """Plans in chunks with the latest end date of all earlier plans of the
+    group (``covered_until``), whether an earlier plan is open-ended, and
+    whether the plan opens a gap. Also returns the per-chunk bounds."""
+    chunked = in_chunks(plans)
+    bounds = chunk_bounds(chunked)
     w = plan_window()
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    covered_until = F.max("end_date").over(before)
-    open_before = F.max(F.col("end_date").isNull().cast("int")).over(before)
+    open_end = F.col("end_date").isNull().cast("int")
+    local = chunked.select(*GROUP, "carrier_name", "start_date", "end_date", CHUNK, SEQ,
+                           F.max("end_date").over(before).alias("_local_until"),
+                           F.max(open_end).over(before).alias("_local_open"))
+    tails = _last_group_tails(chunked, bounds, {"tail_until": F.max("end_date"),
+                                                "tail_open": F.max(open_end)})
+    carry = _carry_into_first_group(bounds, tails, {"tail_until": "max", "tail_open": "max"})
+    joined = local.join(F.broadcast(carry), CHUNK)
+    from_before = _in_first_group()
+    covered_until = F.greatest(F.col("_local_until"),
+                               F.when(from_before, F.col("_carry_tail_until")))
+    open_before = F.coalesce(F.greatest(F.col("_local_open"),
+                                        F.when(from_before, F.col("_carry_tail_open"))), F.lit(0))
     length = F.datediff("start_date", "covered_until").cast("long")
-    return (plans.select(*GROUP, "carrier_name", "start_date", "end_date",
-                         covered_until.alias("covered_until"),
-                         F.coalesce(open_before, F.lit(0)).alias("open_before"))
-            .withColumn("gap_length_days", length)
-            .withColumn("opens_gap",
-                        (F.col("open_before") == 0) & F.col("covered_until").isNotNull()
-                        & (F.col("gap_length_days") > min_gap_days)))
+    marked = (joined.select(*GROUP, "carrier_name", "start_date", "end_date", CHUNK, SEQ,
+                            covered_until.alias("covered_until"), open_before.alias("open_before"))
+              .withColumn("gap_length_days", length)
+              .withColumn("opens_gap",
+                          (F.col("open_before") == 0) & F.col("covered_until").isNotNull()
+                          & (F.col("gap_length_days") > min_gap_days)))
+    return marked, bounds
 
 
 def running_max_gaps(plans: DataFrame, min_gap_days: int = 7) -> DataFrame:
@@ -114,7 +244,7 @@ def running_max_gaps(plans: DataFrame, min_gap_days: int = 7) -> DataFrame:
     An earlier plan without an end date keeps coverage open, so no later plan
     of the group has a gap; plans nested inside longer ones create none.
     """
-    marked = _with_coverage_before(plans, min_gap_days)
+    marked, _ = _with_coverage_before(plans, min_gap_days)
     return (marked.where("opens_gap")
             .select(*GROUP, F.col("covered_until").alias("gap_start"),
                     F.col("start_date").alias("gap_end"), "gap_length_days"))
@@ -125,14 +255,20 @@ def coverage_spans(plans: DataFrame, max_break_days: int = 7) -> DataFrame:
 
     A plan opens a new span where :func:`running_max_gaps` reports a gap (and
     the first plan opens the first). Per span: first start date, latest end
-    date (null if any plan is open-ended) and the number of plan rows. The
-    span aggregation reuses the window's partitioning, so no extra shuffle.
+    date (null if any plan is open-ended) and the number of plan rows. Spans
+    are numbered per group across chunks; the span aggregation combines
+    partial results map-side, so a long span of one company stays spread.
     """
-    marked = _with_coverage_before(plans, max_break_days)
-    w = plan_window().rowsBetween(Window.unboundedPreceding, 0)
+    marked, bounds = _with_coverage_before(plans, max_break_days)
     first_plan = F.col("covered_until").isNull() & (F.col("open_before") == 0)
-    starts = F.col("opens_gap") | first_plan
-    numbered = marked.withColumn("span_no", F.sum(starts.cast("int")).over(w))
+    starts = (F.col("opens_gap") | first_plan).cast("int")
+    w = plan_window().rowsBetween(Window.unboundedPreceding, 0)
+    local = marked.select("*", F.sum(starts).over(w).alias("_local_spans"))
+    tails = _last_group_tails(marked, bounds, {"tail_spans": F.sum(starts)})
+    carry = _carry_into_first_group(bounds, tails, {"tail_spans": "sum"})
+    numbered = (local.join(F.broadcast(carry), CHUNK)
+                .withColumn("span_no", F.col("_local_spans") + F.coalesce(
+                    F.when(_in_first_group(), F.col("_carry_tail_spans")), F.lit(0))))
     return (numbered.groupBy(*GROUP, "span_no")
             .agg(F.min("start_date").alias("span_start"),
                  F.max("end_date").alias("latest_end"),

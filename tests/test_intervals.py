@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from benefitlens.operators import intervals
 
 SCHEMA = "company_ein string, plan_type string, carrier_name string, start_date date, end_date date"
@@ -103,3 +105,65 @@ def test_result_does_not_depend_on_input_order_or_partitions(spark):
                      key=str)
         base = base or got
         assert got == base
+
+
+def _brute_force(rows):
+    """Neighbours, running-max gaps and spans computed one group at a time."""
+    def key(r):
+        return (r[3], r[4] is None, r[4] or dt.date.min, r[2] is None, r[2] or "")
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[1]), []).append(r)
+    neighbours, gaps, spans = [], [], []
+    for g, rs in groups.items():
+        rs.sort(key=key)
+        until, open_before, span = None, False, None
+        for i, r in enumerate(rs):
+            prev = rs[i - 1] if i else None
+            nxt = rs[i + 1] if i + 1 < len(rs) else None
+            neighbours.append((*g, r[2], r[3], r[4], prev and prev[3], prev and prev[4],
+                               prev and prev[2], nxt and nxt[2]))
+            opens = not open_before and until is not None and (r[3] - until).days > 7
+            if opens:
+                gaps.append((*g, until, r[3], (r[3] - until).days))
+            if span is None or opens:
+                span = [*g, r[3], r[4], 0, r[4] is None]
+                spans.append(span)
+            span[3] = max(span[3], r[4]) if span[3] and r[4] else (span[3] or r[4])
+            span[4] += 1
+            span[5] = span[5] or r[4] is None
+            open_before = open_before or r[4] is None
+            until = max(until, r[4]) if until and r[4] else (until or r[4])
+    spans = [(s[0], s[1], s[2], None if s[5] else s[3], s[4]) for s in spans]
+    return sorted(neighbours, key=str), sorted(gaps, key=str), sorted(spans, key=str)
+
+
+def test_a_hot_group_spread_over_chunks_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(3000):  # one company holding most plans
+        start = d(1, 1, 2000) + dt.timedelta(days=rnd.randint(0, 9000))
+        end = None if rnd.random() < 0.002 else start + dt.timedelta(days=rnd.randint(-3, 12))
+        rows.append(("11-1111111", "Medical", rnd.choice(["A", "B", None]), start, end))
+    rows += rows[100:400]  # exact copies
+    for company in range(20):
+        for k in range(3):
+            start = d(1, 1, 2021) + dt.timedelta(days=rnd.randint(0, 700))
+            rows.append((f"2{company:01d}-0000000", "Dental", "C", start, start + dt.timedelta(days=30)))
+    plans = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        chunks = (intervals.in_chunks(plans).where(F.col("company_ein") == "11-1111111")
+                  .select(intervals.CHUNK).distinct().count())
+        assert chunks > 1
+        want_n, want_g, want_s = _brute_force(rows)
+        got_n = sorted(map(tuple, intervals.plan_neighbours(plans).collect()), key=str)
+        got_g = sorted(map(tuple, intervals.running_max_gaps(plans).collect()), key=str)
+        got_s = sorted(map(tuple, intervals.coverage_spans(plans).collect()), key=str)
+    finally:
+        spark.conf.set(key, before)
+    assert got_n == want_n
+    assert got_g == want_g
+    assert got_s == want_s

@@ -1,5 +1,6 @@
 """Physical plan checks: no cartesian products, no Python evaluation in the
-reports and the load, windows always partitioned, scans pruned and filtered."""
+reports and the load, windows partitioned by company (or over the small
+per-chunk tables of the interval reports), scans pruned and filtered."""
 
 from __future__ import annotations
 
@@ -45,7 +46,8 @@ def test_windows_are_partitioned(spark, sf001, name):
     assert "Window [" in plan
     for line in plan.splitlines():
         if "Window [" in line:
-            assert "[company_ein" in line.split("]")[-3] or "company_ein" in line
+            # Either per company, or over the per-chunk table (one row per partition).
+            assert "company_ein" in line or line.rsplit("[", 1)[-1].startswith("_chunk#")
 
 
 def test_claim_scans_read_only_needed_columns(spark, sf001):
