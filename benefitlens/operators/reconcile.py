@@ -9,7 +9,9 @@ roster's default) or the row's own EIN first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benefitlens.functions.ein import squeeze_ein
@@ -21,14 +23,16 @@ DOMAIN_FIRST = "domain"
 EXPLICIT_FIRST = "explicit"
 
 
-def roster_rows(employees: DataFrame) -> DataFrame:
-    """Employees with an email: ``person_id, email_norm, domain, row_ein``."""
+def roster_rows(employees: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Employees with an email: ``person_id, email_norm, domain, row_ein``
+    and any ``extra`` columns."""
     norm = roster_email("email")
     return (employees.where(F.col("email").isNotNull())
             .select("person_id",
                     norm.alias("email_norm"),
                     roster_domain(norm).alias("domain"),
-                    squeeze_ein("company_ein").alias("row_ein")))
+                    squeeze_ein("company_ein").alias("row_ein"),
+                    *extra))
 
 
 def resolve_company(rows: DataFrame, companies: DataFrame, prefer: str = DOMAIN_FIRST) -> DataFrame:
@@ -51,8 +55,7 @@ def resolve_company(rows: DataFrame, companies: DataFrame, prefer: str = DOMAIN_
         resolved = F.coalesce("row_ein", "c_ein")
     else:
         raise ValueError(f"unknown precedence {prefer!r}")
-    return joined.select("person_id", "email_norm", "domain", "row_ein",
-                         resolved.alias("company_ein"))
+    return joined.select(*rows.columns, resolved.alias("company_ein"))
 
 
 def observed_headcount(resolved: DataFrame, email_col: str = "email_norm",
@@ -109,3 +112,24 @@ def unexpected_companies(observed: DataFrame, expected: DataFrame, companies: Da
     return (observed.join(expected.select("company_ein"), "company_ein", "left_anti")
             .join(names, "company_ein", "left")
             .select("company_ein", "company_name", "observed"))
+
+
+def roster_trend(resolved: DataFrame, month_col: str = "start_month") -> DataFrame:
+    """New and running distinct employees per resolved company and month.
+
+    Each distinct email of a company counts once, in the month of its
+    earliest start date at that company; rows without a resolved EIN or a
+    readable start date are left out. ``headcount`` is the running number of
+    distinct emails up to and including the month. The first aggregation is
+    partial on the map side (one row per company and email), and the running
+    total runs over one row per company month, so a window partition is
+    bounded by the calendar, not by the size of the company.
+    """
+    firsts = (resolved.where(F.col("company_ein").isNotNull() & F.col(month_col).isNotNull())
+              .groupBy("company_ein", "email_norm")
+              .agg(F.min(month_col).alias("month")))
+    monthly = firsts.groupBy("company_ein", "month").agg(F.count(F.lit(1)).alias("new_employees"))
+    so_far = Window.partitionBy("company_ein").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, 0)
+    return monthly.select("company_ein", "month", "new_employees",
+                          F.sum("new_employees").over(so_far).alias("headcount"))

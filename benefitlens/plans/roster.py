@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from benefitlens.functions.ein import normalize_ein, squeeze_ein
 from benefitlens.functions.text import clean_email, load_domain, roster_domain, roster_email
+from benefitlens.functions.time import lenient_timestamp, utc_date
 from benefitlens.operators import reconcile
 from benefitlens.operators.joins import left_join_spreading_nulls
 from benefitlens.plans.quality import clean_validate_source
@@ -100,3 +101,12 @@ def ein_domain_conflicts_table(spark: SparkSession, tables_dir: str) -> DataFram
     joined = rows.join(lookup, rows["domain"] == lookup["lookup_domain"], "inner")
     return (joined.where(F.col("stated_ein") != F.col("domain_ein"))
             .select("person_id", "domain", "stated_ein", "domain_ein").distinct())
+
+
+def roster_trend_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster growth: new and running distinct employees per company and
+    month of start date, companies resolved the roster's way (domain first)."""
+    t = TableFolder(spark, tables_dir)
+    month = F.trunc(utc_date(lenient_timestamp("start_date")), "month").alias("start_month")
+    rows = reconcile.roster_rows(t.feed("employees"), extra=[month])
+    return reconcile.roster_trend(reconcile.resolve_company(rows, t.table("companies")))
