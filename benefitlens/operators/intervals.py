@@ -66,13 +66,24 @@ def _sort_key(tie_breakers: Sequence[str]) -> Column:
 
 
 def chunk_bounds(chunked: DataFrame, tie_breakers: Sequence[str] = ("carrier_name",)) -> DataFrame:
-    """One row per chunk: its first row ``lo`` and last row ``hi``.
+    """One row per chunk: its first row ``lo``, its last row ``hi``, and over
+    the rows of its last group the latest end date (``tail_until``) and
+    whether any plan is open-ended (``tail_open``).
 
+    A struct led by the group keys compares group first, so its maximum
+    belongs to the chunk's last group and carries that group's largest value.
     Each chunk is one partition, so the aggregation is map-side and the
     result has as many rows as there are partitions.
     """
     key = _sort_key(tie_breakers)
-    return chunked.groupBy(CHUNK).agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+
+    def last_group_max(value: Column) -> Column:
+        return F.max(F.struct(*[F.col(c) for c in GROUP], value.alias("v")))["v"]
+
+    return chunked.groupBy(CHUNK).agg(
+        F.min(key).alias("lo"), F.max(key).alias("hi"),
+        last_group_max(F.col("end_date")).alias("tail_until"),
+        last_group_max(F.col("end_date").isNull().cast("int")).alias("tail_open"))
 
 
 def _same_group(a: Column, b: Column) -> Column:
@@ -177,17 +188,20 @@ def carrier_switches(plans: DataFrame) -> DataFrame:
                     F.col("prev_end_date").alias("previous_end_date")))
 
 
-def _carry_into_first_group(bounds: DataFrame, tails: DataFrame,
+def _carry_into_first_group(bounds: DataFrame, tails: DataFrame | None,
                             combine: dict[str, str]) -> DataFrame:
     """Per chunk, the tail values of all earlier chunks of the group it starts with.
 
     ``tails`` holds, per chunk, values over the rows of the chunk's last group
-    (a group continuing into later chunks is always a chunk's last group).
+    (a group continuing into later chunks is always a chunk's last group);
+    when it is ``None`` the values are columns of ``bounds``.
     Chunks whose last group is ``g`` are consecutive, so a running combine
     per last group, read at the previous chunk, gives the carry when the
     previous chunk ends with the group this chunk starts with.
     """
-    t = bounds.join(tails, CHUNK, "left")
+    t = bounds.select(CHUNK, "lo", "hi", *[c for c in combine if tails is None])
+    if tails is not None:
+        t = t.join(tails, CHUNK, "left")
     hi_group = [F.col("hi")["company_ein"], F.col("hi")["plan_type"]]
     run = Window.partitionBy(*hi_group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, 0)
     funcs = {"max": F.max, "sum": F.sum}
@@ -219,9 +233,7 @@ def _with_coverage_before(plans: DataFrame, min_gap_days: int) -> tuple[DataFram
     local = chunked.select(*GROUP, "carrier_name", "start_date", "end_date", CHUNK, SEQ,
                            F.max("end_date").over(before).alias("_local_until"),
                            F.max(open_end).over(before).alias("_local_open"))
-    tails = _last_group_tails(chunked, bounds, {"tail_until": F.max("end_date"),
-                                                "tail_open": F.max(open_end)})
-    carry = _carry_into_first_group(bounds, tails, {"tail_until": "max", "tail_open": "max"})
+    carry = _carry_into_first_group(bounds, None, {"tail_until": "max", "tail_open": "max"})
     joined = local.join(F.broadcast(carry), CHUNK)
     from_before = _in_first_group()
     covered_until = F.greatest(F.col("_local_until"),
@@ -264,7 +276,7 @@ def coverage_spans(plans: DataFrame, max_break_days: int = 7) -> DataFrame:
     starts = (F.col("opens_gap") | first_plan).cast("int")
     w = plan_window().rowsBetween(Window.unboundedPreceding, 0)
     local = marked.select("*", F.sum(starts).over(w).alias("_local_spans"))
-    tails = _last_group_tails(marked, bounds, {"tail_spans": F.sum(starts)})
+    tails = _last_group_tails(marked, bounds.select(CHUNK, "hi"), {"tail_spans": F.sum(starts)})
     carry = _carry_into_first_group(bounds, tails, {"tail_spans": "sum"})
     numbered = (local.join(F.broadcast(carry), CHUNK)
                 .withColumn("span_no", F.col("_local_spans") + F.coalesce(
