@@ -39,8 +39,7 @@ def enrich_by_domain(df: DataFrame, attributes: DataFrame, defaults: EnrichmentD
     """Add ``enrich_industry, enrich_revenue, enrich_headcount`` by exact domain
     match; matched attribute nulls are kept as nulls."""
     dims = attribute_dimension(attributes)
-    salt = F.xxhash64(*[F.col(c) for c in df.columns])
-    joined = left_join_spreading_nulls(df, dims, domain_col, "attr_domain", salt)
+    joined = left_join_spreading_nulls(df, dims, domain_col, "attr_domain")
     matched = F.col("attr_domain").isNotNull()
     keep = [F.col(c) for c in df.columns]
     return joined.select(*keep, *enrichment_columns(matched, defaults))

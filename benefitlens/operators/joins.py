@@ -5,7 +5,9 @@ partition, so a feed where many rows lack a domain would send them all to
 one task. Null keys are therefore replaced by a per-row salt that starts
 with U+0000, a character no dimension key starts with (such keys are
 dropped from the dimension side), so the rows spread over all partitions
-and still match nothing. Broadcast joins are unaffected.
+and still match nothing. Broadcast joins are unaffected. The salt is a
+per-row position, not a value of the row, so even many exact copies of one
+row without a key are spread.
 """
 
 from __future__ import annotations
@@ -17,12 +19,19 @@ _SALT_PREFIX = "\u0000"
 
 
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                              salt: Column) -> DataFrame:
+                              salt: Column | None = None) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key == right_key``.
 
-    ``salt`` is a per-row value of ``left`` (a position or an id) used to
-    spread rows whose key is null. The helper column is dropped again.
+    ``salt`` is a per-row value of ``left`` that differs between rows (a
+    stored position) used to spread rows whose key is null; by default the
+    row's scan position, which is stable when ``left`` is read from files.
+    Streams take a hash of the row instead (positions are not available
+    there; a micro-batch is bounded by the trigger). The helper column is
+    dropped again.
     """
+    if salt is None:
+        salt = (F.xxhash64(*[F.col(c) for c in left.columns]) if left.isStreaming
+                else F.monotonically_increasing_id())
     spread = F.coalesce(F.col(left_key), F.concat(F.lit(_SALT_PREFIX), salt.cast("string")))
     keyed = left.withColumn("__join_key__", spread)
     dims = right.where(~F.col(right_key).startswith(_SALT_PREFIX))

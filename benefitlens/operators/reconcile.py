@@ -42,16 +42,18 @@ def resolve_company(rows: DataFrame, companies: DataFrame, prefer: str = DOMAIN_
     gives one resolved row; without one the row's own EIN is used.
     ``explicit``: the row's EIN when present, otherwise each companies row of
     the email domain. The companies side is a dimension keyed by domain; the
-    optimizer broadcasts it when small and splits skewed domains otherwise.
+    optimizer broadcasts it when small and splits skewed domains otherwise,
+    and rows that look nothing up are spread rather than sent to one task.
     """
     dims = companies.select(F.col("domain").alias("c_domain"),
                             F.col("company_ein").alias("c_ein"))
     if prefer == DOMAIN_FIRST:
-        joined = left_join_spreading_nulls(rows, dims, "domain", "c_domain", F.col("person_id"))
+        joined = left_join_spreading_nulls(rows, dims, "domain", "c_domain")
         resolved = F.coalesce("c_ein", "row_ein")
     elif prefer == EXPLICIT_FIRST:
-        cond = (rows["domain"] == dims["c_domain"]) & rows["row_ein"].isNull()
-        joined = rows.join(dims, cond, "left")
+        # Only rows without an EIN of their own look up the domain.
+        keyed = rows.withColumn("_lookup_domain", F.when(F.col("row_ein").isNull(), F.col("domain")))
+        joined = left_join_spreading_nulls(keyed, dims, "_lookup_domain", "c_domain")
         resolved = F.coalesce("row_ein", "c_ein")
     else:
         raise ValueError(f"unknown precedence {prefer!r}")

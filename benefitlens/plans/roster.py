@@ -82,7 +82,7 @@ def employee_ein_explicit_first_table(spark: SparkSession, tables_dir: str) -> D
     rows = t.feed("employees").select(
         "person_id", load_domain(clean_email("email")).alias("domain"),
         normalize_ein("company_ein").alias("own_ein"))
-    joined = left_join_spreading_nulls(rows, lookup, "domain", "lookup_domain", F.col("person_id"))
+    joined = left_join_spreading_nulls(rows, lookup, "domain", "lookup_domain")
     return joined.select("person_id",
                          F.coalesce("own_ein", "lookup_ein").alias("company_ein")).distinct()
 
