@@ -105,6 +105,14 @@ def _across_chunks() -> WindowSpec:
 def plan_neighbours(plans: DataFrame, tie_breakers: Sequence[str] = ("carrier_name",)) -> DataFrame:
     """Every plan with the dates and carrier of the plan before it and the
     carrier of the plan after it (null at the ends)."""
+    neighbours, _ = _neighbours_in_chunks(plans, tie_breakers)
+    return neighbours.drop(CHUNK, SEQ)
+
+
+def _neighbours_in_chunks(plans: DataFrame,
+                          tie_breakers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Neighbour columns with the chunk number and position kept, and the
+    per-chunk bounds."""
     chunked = in_chunks(plans, tie_breakers)
     w = plan_window(tie_breakers)
     local = chunked.select(
@@ -122,12 +130,12 @@ def plan_neighbours(plans: DataFrame, tie_breakers: Sequence[str] = ("carrier_na
     joined = local.join(F.broadcast(fixes), CHUNK)
     first, last = F.col(SEQ) == F.col("_first_seq"), F.col(SEQ) == F.col("_last_seq")
     return joined.select(
-        *GROUP, "carrier_name", "start_date", "end_date",
+        *GROUP, "carrier_name", "start_date", "end_date", CHUNK, SEQ,
         F.when(first, F.col("_before")["start_date"]).otherwise(F.col("_prev_start")).alias("prev_start_date"),
         F.when(first, F.col("_before")["end_date"]).otherwise(F.col("_prev_end")).alias("prev_end_date"),
         F.when(first, F.col("_before")["carrier_name"]).otherwise(F.col("_prev_carrier"))
         .alias("previous_carrier"),
-        F.when(last, F.col("_after")["carrier_name"]).otherwise(F.col("_next_carrier")).alias("next_carrier"))
+        F.when(last, F.col("_after")["carrier_name"]).otherwise(F.col("_next_carrier")).alias("next_carrier")), bounds
 
 
 def gaps_between_neighbours(plans: DataFrame, min_gap_days: int = 7,
@@ -262,6 +270,24 @@ def running_max_gaps(plans: DataFrame, min_gap_days: int = 7) -> DataFrame:
                     F.col("start_date").alias("gap_end"), "gap_length_days"))
 
 
+def _number_runs(frame: DataFrame, bounds: DataFrame, starts: Column, name: str) -> DataFrame:
+    """Number runs of consecutive plans per group: ``name`` is the running
+    count of rows where ``starts`` holds, counted across chunks.
+
+    The local count runs per group and chunk; the count of earlier chunks of
+    the group is carried in from the per-chunk table.
+    """
+    flag = starts.cast("int")
+    w = plan_window().rowsBetween(Window.unboundedPreceding, 0)
+    local = frame.select("*", F.sum(flag).over(w).alias("_local_runs"))
+    tails = _last_group_tails(frame, bounds.select(CHUNK, "hi"), {"tail_runs": F.sum(flag)})
+    carry = _carry_into_first_group(bounds, tails, {"tail_runs": "sum"})
+    carried = F.coalesce(F.when(_in_first_group(), F.col("_carry_tail_runs")), F.lit(0))
+    return (local.join(F.broadcast(carry), CHUNK)
+            .withColumn(name, F.col("_local_runs") + carried)
+            .drop("_local_runs", "_carry_tail_runs", "lo"))
+
+
 def coverage_spans(plans: DataFrame, max_break_days: int = 7) -> DataFrame:
     """Continuous coverage spans, bridging breaks of up to ``max_break_days``.
 
@@ -273,14 +299,7 @@ def coverage_spans(plans: DataFrame, max_break_days: int = 7) -> DataFrame:
     """
     marked, bounds = _with_coverage_before(plans, max_break_days)
     first_plan = F.col("covered_until").isNull() & (F.col("open_before") == 0)
-    starts = (F.col("opens_gap") | first_plan).cast("int")
-    w = plan_window().rowsBetween(Window.unboundedPreceding, 0)
-    local = marked.select("*", F.sum(starts).over(w).alias("_local_spans"))
-    tails = _last_group_tails(marked, bounds.select(CHUNK, "hi"), {"tail_spans": F.sum(starts)})
-    carry = _carry_into_first_group(bounds, tails, {"tail_spans": "sum"})
-    numbered = (local.join(F.broadcast(carry), CHUNK)
-                .withColumn("span_no", F.col("_local_spans") + F.coalesce(
-                    F.when(_in_first_group(), F.col("_carry_tail_spans")), F.lit(0))))
+    numbered = _number_runs(marked, bounds, F.col("opens_gap") | first_plan, "span_no")
     return (numbered.groupBy(*GROUP, "span_no")
             .agg(F.min("start_date").alias("span_start"),
                  F.max("end_date").alias("latest_end"),
@@ -289,3 +308,27 @@ def coverage_spans(plans: DataFrame, max_break_days: int = 7) -> DataFrame:
             .select(*GROUP, "span_start",
                     F.when(F.col("open_ended") == 0, F.col("latest_end")).alias("span_end"),
                     "plans"))
+
+
+def carrier_tenures(plans: DataFrame) -> DataFrame:
+    """Unbroken runs of one carrier per company and plan type.
+
+    Consecutive plans (in coverage order) with the same carrier, null
+    counting as a carrier of its own, form one tenure: its carrier, first
+    start date, latest end date (null if any plan is open-ended) and number
+    of plan rows. Breaks in coverage do not end a tenure; a carrier change
+    does.
+    """
+    neighbours, bounds = _neighbours_in_chunks(plans, ("carrier_name",))
+    first = F.col("prev_start_date").isNull()
+    changed = ~F.col("carrier_name").eqNullSafe(F.col("previous_carrier"))
+    numbered = _number_runs(neighbours, bounds, first | changed, "tenure_no")
+    return (numbered.groupBy(*GROUP, "tenure_no")
+            .agg(F.max("carrier_name").alias("carrier_name"),
+                 F.min("start_date").alias("tenure_start"),
+                 F.max("end_date").alias("latest_end"),
+                 F.max(F.col("end_date").isNull().cast("int")).alias("open_ended"),
+                 F.count(F.lit(1)).alias("plans"))
+            .select(*GROUP, "carrier_name", "tenure_start",
+                    F.when(F.col("open_ended") == 0, F.col("latest_end")).alias("tenure_end"),
+                    "plans"))

@@ -35,6 +35,11 @@ def carrier_switches_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.carrier_switches(TableFolder(spark, tables_dir).feed("plans"))
 
 
+def carrier_tenures_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of one carrier per company and plan type."""
+    return intervals.carrier_tenures(TableFolder(spark, tables_dir).feed("plans"))
+
+
 def coverage_spans_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous coverage spans bridging breaks of up to 7 days."""
     return intervals.coverage_spans(TableFolder(spark, tables_dir).feed("plans"))

@@ -114,7 +114,7 @@ def _brute_force(rows):
     groups = {}
     for r in rows:
         groups.setdefault((r[0], r[1]), []).append(r)
-    neighbours, gaps, spans = [], [], []
+    neighbours, gaps, spans, tenures = [], [], [], []
     for g, rs in groups.items():
         rs.sort(key=key)
         until, open_before, span = None, False, None
@@ -123,6 +123,10 @@ def _brute_force(rows):
             nxt = rs[i + 1] if i + 1 < len(rs) else None
             neighbours.append((*g, r[2], r[3], r[4], prev and prev[3], prev and prev[4],
                                prev and prev[2], nxt and nxt[2]))
+            if prev is None or prev[2] != r[2]:
+                tenures.append([*g, r[2], r[3], [], 0])
+            tenures[-1][4].append(r[4])
+            tenures[-1][5] += 1
             opens = not open_before and until is not None and (r[3] - until).days > 7
             if opens:
                 gaps.append((*g, until, r[3], (r[3] - until).days))
@@ -135,7 +139,9 @@ def _brute_force(rows):
             open_before = open_before or r[4] is None
             until = max(until, r[4]) if until and r[4] else (until or r[4])
     spans = [(s[0], s[1], s[2], None if s[5] else s[3], s[4]) for s in spans]
-    return sorted(neighbours, key=str), sorted(gaps, key=str), sorted(spans, key=str)
+    tenures = [(t[0], t[1], t[2], t[3], None if None in t[4] else max(t[4]), t[5]) for t in tenures]
+    return (sorted(neighbours, key=str), sorted(gaps, key=str), sorted(spans, key=str),
+            sorted(tenures, key=str))
 
 
 def test_a_hot_group_spread_over_chunks_matches_brute_force(spark):
@@ -158,7 +164,8 @@ def test_a_hot_group_spread_over_chunks_matches_brute_force(spark):
         chunks = (intervals.in_chunks(plans).where(F.col("company_ein") == "11-1111111")
                   .select(intervals.CHUNK).distinct().count())
         assert chunks > 1
-        want_n, want_g, want_s = _brute_force(rows)
+        want_n, want_g, want_s, want_t = _brute_force(rows)
+        got_t = sorted(map(tuple, intervals.carrier_tenures(plans).collect()), key=str)
         got_n = sorted(map(tuple, intervals.plan_neighbours(plans).collect()), key=str)
         got_g = sorted(map(tuple, intervals.running_max_gaps(plans).collect()), key=str)
         got_s = sorted(map(tuple, intervals.coverage_spans(plans).collect()), key=str)
@@ -167,3 +174,4 @@ def test_a_hot_group_spread_over_chunks_matches_brute_force(spark):
     assert got_n == want_n
     assert got_g == want_g
     assert got_s == want_s
+    assert got_t == want_t
