@@ -288,6 +288,18 @@ def _number_runs(frame: DataFrame, bounds: DataFrame, starts: Column, name: str)
             .drop("_local_runs", "_carry_tail_runs", "lo"))
 
 
+def plan_overlaps(plans: DataFrame) -> DataFrame:
+    """Plans that start while earlier coverage of the same company and plan
+    type is still running: an earlier plan is open-ended, or the latest end
+    date of the earlier plans is on or after this plan's start (double
+    coverage, paid twice). ``covered_until`` is that latest end date."""
+    marked, _ = _with_coverage_before(plans, 0)
+    earlier_open = F.col("open_before") > 0
+    return (marked.where(earlier_open | (F.col("start_date") <= F.col("covered_until")))
+            .select(*GROUP, "carrier_name", "start_date", "end_date",
+                    earlier_open.alias("earlier_open_ended"), "covered_until"))
+
+
 def coverage_spans(plans: DataFrame, max_break_days: int = 7) -> DataFrame:
     """Continuous coverage spans, bridging breaks of up to ``max_break_days``.
 

@@ -40,6 +40,11 @@ def carrier_tenures_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intervals.carrier_tenures(TableFolder(spark, tables_dir).feed("plans"))
 
 
+def plan_overlaps_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plans starting while earlier coverage of the same type is still running."""
+    return intervals.plan_overlaps(TableFolder(spark, tables_dir).feed("plans"))
+
+
 def coverage_spans_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous coverage spans bridging breaks of up to 7 days."""
     return intervals.coverage_spans(TableFolder(spark, tables_dir).feed("plans"))

@@ -114,7 +114,7 @@ def _brute_force(rows):
     groups = {}
     for r in rows:
         groups.setdefault((r[0], r[1]), []).append(r)
-    neighbours, gaps, spans, tenures = [], [], [], []
+    neighbours, gaps, spans, tenures, overlaps = [], [], [], [], []
     for g, rs in groups.items():
         rs.sort(key=key)
         until, open_before, span = None, False, None
@@ -127,6 +127,8 @@ def _brute_force(rows):
                 tenures.append([*g, r[2], r[3], [], 0])
             tenures[-1][4].append(r[4])
             tenures[-1][5] += 1
+            if open_before or (until is not None and r[3] <= until):
+                overlaps.append((*g, r[2], r[3], r[4], open_before, until))
             opens = not open_before and until is not None and (r[3] - until).days > 7
             if opens:
                 gaps.append((*g, until, r[3], (r[3] - until).days))
@@ -141,7 +143,7 @@ def _brute_force(rows):
     spans = [(s[0], s[1], s[2], None if s[5] else s[3], s[4]) for s in spans]
     tenures = [(t[0], t[1], t[2], t[3], None if None in t[4] else max(t[4]), t[5]) for t in tenures]
     return (sorted(neighbours, key=str), sorted(gaps, key=str), sorted(spans, key=str),
-            sorted(tenures, key=str))
+            sorted(tenures, key=str), sorted(overlaps, key=str))
 
 
 def test_a_hot_group_spread_over_chunks_matches_brute_force(spark):
@@ -164,7 +166,8 @@ def test_a_hot_group_spread_over_chunks_matches_brute_force(spark):
         chunks = (intervals.in_chunks(plans).where(F.col("company_ein") == "11-1111111")
                   .select(intervals.CHUNK).distinct().count())
         assert chunks > 1
-        want_n, want_g, want_s, want_t = _brute_force(rows)
+        want_n, want_g, want_s, want_t, want_o = _brute_force(rows)
+        got_o = sorted(map(tuple, intervals.plan_overlaps(plans).collect()), key=str)
         got_t = sorted(map(tuple, intervals.carrier_tenures(plans).collect()), key=str)
         got_n = sorted(map(tuple, intervals.plan_neighbours(plans).collect()), key=str)
         got_g = sorted(map(tuple, intervals.running_max_gaps(plans).collect()), key=str)
@@ -175,3 +178,4 @@ def test_a_hot_group_spread_over_chunks_matches_brute_force(spark):
     assert got_g == want_g
     assert got_s == want_s
     assert got_t == want_t
+    assert got_o == want_o
