@@ -82,7 +82,9 @@ def employee_ein_explicit_first_table(spark: SparkSession, tables_dir: str) -> D
     rows = t.feed("employees").select(
         "person_id", load_domain(clean_email("email")).alias("domain"),
         normalize_ein("company_ein").alias("own_ein"))
-    joined = left_join_spreading_nulls(rows, lookup, "domain", "lookup_domain")
+    # Only rows without an EIN of their own look up the domain.
+    keyed = rows.withColumn("_lookup_domain", F.when(F.col("own_ein").isNull(), F.col("domain")))
+    joined = left_join_spreading_nulls(keyed, lookup, "_lookup_domain", "lookup_domain")
     return joined.select("person_id",
                          F.coalesce("own_ein", "lookup_ein").alias("company_ein")).distinct()
 

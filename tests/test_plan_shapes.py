@@ -64,3 +64,11 @@ def test_watermark_reaches_the_scan_for_date_columns(spark, sf001):
 def test_late_claims_push_both_bounds(spark, sf001):
     plan = _plan(claims.late_claim_arrivals_table(spark, sf001))
     assert "LessThanOrEqual(service_date," in plan and "GreaterThan(received_at," in plan
+
+
+@pytest.mark.parametrize("name", ["coverage_gaps", "coverage_spans"])
+def test_plan_groups_are_split_over_range_chunks(spark, sf001, name):
+    plan = _plan(JOBS[name](spark, sf001))
+    assert "rangepartitioning(company_ein" in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line and "company_ein" in line]
+    assert windows and all("_chunk" in line for line in windows)
