@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlens.llm import quality_rules
-from benefitlens.llm.common import read_table
+from benefitlens.llm import quality_rules, sharding, token_store
+from benefitlens.llm.common import read_table, tokenizer_path
+from benefitlens.session import fresh_folder
+
+SHARDS = 24
+END_ID = 1
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +23,21 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         m["n_symbols"].alias("n_symbols"), m["n_dup_lines"].alias("n_dup_lines"),
         m["n_repeat_words"].alias("n_repeat_words"), base_failed.alias("base_failed"),
         (~base_failed & quality_rules.passes(m)).alias("kept"))
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents' token ids, and report each from the files."""
+    path = fresh_folder(spark, "token-ids")
+    token_store.write_tokens(read_table(spark, tables_dir, "documents"), path,
+                             tokenizer_path("word_bpe_49k.json"), END_ID)
+    return token_store.read_tokens(spark, path).drop("ids")
+
+
+def byte_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard: equal texts together, bytes near equal."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", F.xxhash64(text).alias("text_hash"), (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shard_documents(docs, SHARDS, F.col("size"), F.col("text_hash")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
