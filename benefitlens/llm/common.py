@@ -25,6 +25,11 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
+def word_count(text: Column) -> Column:
+    """The number of words of a text; 0 for null."""
+    return F.size(words_of(text)).cast("long")
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z folded to a-z; every other character stays."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

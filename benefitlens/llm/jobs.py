@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlens.llm import quality_rules, sharding, token_store
-from benefitlens.llm.common import read_table, tokenizer_path
+from benefitlens.llm import decontamination, mixing, quality_rules, sharding, substring_dedup, token_store
+from benefitlens.llm.common import read_table, tokenizer_path, word_count
 from benefitlens.session import fresh_folder
 
 SHARDS = 24
@@ -41,3 +41,28 @@ def byte_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(docs, SHARDS, F.col("size"), F.col("text_hash")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 13-word sequences that earlier documents hold."""
+    kept = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix takes of every document; sources weigh 1, 2, 3 in turn."""
+    docs = read_table(spark, tables_dir, "documents")
+    return mixing.mix(docs, word_count(F.col("text")), F.col("source"), F.struct("doc_id", "text"),
+                      F.col("place") % 3 + 1).select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark passages found in every document."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", decontamination.normal_count(F.col("text")).alias("n_words"))
+    found = decontamination.mark(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "overlap.n_hit", F.size("overlap.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("overlap.items"), ","), 256).alias("items_sha256"),
+        (F.col("overlap.n_hit") > 0).alias("contaminated"))

@@ -83,7 +83,7 @@ def measures(text: Column) -> Column:
     return let(words_of(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         _total(F.transform(w, lambda x: F.length(x))).alias("word_chars"),
-        F.regexp_count(filled, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        (F.length(filled) - F.length(F.regexp_replace(filled, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x)).cast("long").alias("n_lines"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _repeated_words(w).alias("n_repeat_words"),
