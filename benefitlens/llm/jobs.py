@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlens.llm import decontamination, mixing, quality_rules, sharding, substring_dedup, token_store
+from benefitlens.llm import decontamination, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_store
 from benefitlens.llm.common import read_table, tokenizer_path, word_count
 from benefitlens.session import fresh_folder
 
@@ -66,3 +66,8 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "overlap.n_hit", F.size("overlap.items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("overlap.items"), ","), 256).alias("items_sha256"),
         (F.col("overlap.n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's class of near duplicates."""
+    return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
