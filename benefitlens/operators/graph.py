@@ -18,13 +18,11 @@ from pyspark.sql import functions as F
 from benefitlens.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``edges`` has two string columns; self-loops and repeats are allowed.
-    Returns ``node, component``. Raises if no fixed point is reached within
-    ``max_rounds`` rounds rather than returning partial labels.
+    ``edges`` has two columns of one ordered type; self-loops and repeats are
+    allowed. Returns ``node, component``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -37,7 +35,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     both = both.checkpoint()
 
-    for _ in range(max_rounds):
+    while True:     # labels only fall, so this ends
         # Smallest label among the node and its neighbours.
         offered = both.join(labels, both["b"] == labels["node"]).select(
             F.col("a").alias("node"), "label")
@@ -53,4 +51,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
