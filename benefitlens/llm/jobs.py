@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlens.llm import decontamination, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_store
+from benefitlens.llm import decontamination, html_text, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_store
 from benefitlens.llm.common import read_table, tokenizer_path, word_count
 from benefitlens.session import fresh_folder
 
@@ -71,3 +71,9 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near duplicates."""
     return ngram_join.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(read_table(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlens.llm import quality_rules
-from benefitlens.llm.common import materialize, read_table
+from benefitlens.llm import decontamination, mixing, ngram_join, quality_rules, sharding
+from benefitlens.llm.common import materialize, read_table, word_count
+
+SHARDS = 24
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,8 +22,40 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return measured.where(quality_rules.passes(F.col("__measures__"))).select(*docs.columns)
 
 
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of near-duplicate documents, keep the one with the smallest id."""
+    # Materialized: the classes are joined back to the documents that they were found in.
+    classes = materialize(ngram_join.near_duplicates(docs), "near-duplicate classes")
+    dropped = classes.where("component_id <> doc_id").select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, F.col("doc_id") == F.col("dropped"), "left_anti")
+
+
+def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold a benchmark passage."""
+    marked = decontamination.mark(docs, read_table(spark, sf_dir, "benchmark"), into="__overlap__")
+    return marked.where(F.col("__overlap__.n_hit") == 0).select(*docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take each source's documents, some of them several times, up to its target."""
+    mixed = mixing.mix(docs, word_count(F.col("text")), F.col("source"), F.struct("doc_id", "text"),
+                       F.col("place") % 3 + 1)
+    copies = F.array_repeat(F.lit(0), F.col("mix.copies").cast("int"))
+    return mixed.withColumn("__copy__", F.explode(copies)).select(*docs.columns)
+
+
+def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Add each document's shard and its place there."""
+    size = F.octet_length(F.coalesce("text", F.lit(""))) + 8
+    return sharding.shard_documents(docs, SHARDS, size, F.coalesce("text", F.lit("")))
+
+
 STAGES = [
     ("quality rules", keep_good_texts),
+    ("near duplicates", keep_one_of_each_class),
+    ("benchmark decontamination", drop_benchmark_texts),
+    ("source mixing", mix_sources),
+    ("sharding", deal_into_shards),
 ]
 
 
