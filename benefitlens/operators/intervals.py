@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from benefitlens.session import ensure_checkpoint_dir
+
 GROUP = ("company_ein", "plan_type")
 CHUNK = "_chunk"
 SEQ = "_row_seq"
@@ -51,7 +53,9 @@ def in_chunks(plans: DataFrame, tie_breakers: Sequence[str] = ("carrier_name",))
     ranged = (plans.select(*cols)
               .withColumn(SEQ, F.monotonically_increasing_id())
               .repartitionByRange(*_total_order(tie_breakers)))
-    return ranged.withColumn(CHUNK, F.spark_partition_id())
+    # Stored, because range bounds are sampled: every reader must see the same chunks.
+    ensure_checkpoint_dir(plans.sparkSession)
+    return ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint()
 
 
 def _sort_key(tie_breakers: Sequence[str]) -> Column:
@@ -78,7 +82,8 @@ def chunk_bounds(chunked: DataFrame, tie_breakers: Sequence[str] = ("carrier_nam
     key = _sort_key(tie_breakers)
 
     def last_group_max(value: Column) -> Column:
-        return F.max(F.struct(*[F.col(c) for c in GROUP], value.alias("v")))["v"]
+        group = [x for c in GROUP for x in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))]
+        return F.max(F.struct(*group, value.alias("v")))["v"]
 
     return chunked.groupBy(CHUNK).agg(
         F.min(key).alias("lo"), F.max(key).alias("hi"),

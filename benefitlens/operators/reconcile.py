@@ -61,16 +61,16 @@ def resolve_company(rows: DataFrame, companies: DataFrame, prefer: str = DOMAIN_
 
 
 def observed_headcount(resolved: DataFrame, email_col: str = "email_norm",
-                       approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+                       approximate: bool = False) -> DataFrame:
     """Distinct emails per non-null resolved EIN: ``company_ein, observed``.
 
     The exact count is planned as a two-level aggregation (distinct pairs,
     then counts), so one very large company does not land in a single task
-    with all its rows. ``approximate`` uses HyperLogLog++ with relative
-    standard deviation ``rsd`` instead.
+    with all its rows. ``approximate`` uses theta sketches instead, which are
+    exact up to 65,536 emails and within about 0.4% (one sigma) beyond.
     """
     rows = resolved.where(F.col("company_ein").isNotNull())
-    count = (F.approx_count_distinct(email_col, rsd) if approximate
+    count = (F.theta_sketch_estimate(F.theta_sketch_agg(email_col, 16)) if approximate
              else F.count_distinct(email_col))
     return (rows.groupBy("company_ein")
             .agg(count.cast("long").alias("observed")))

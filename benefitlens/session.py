@@ -32,7 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "benefitlens",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, or one in the warehouse.
 
     Jobs that must write intermediate or output tables without an explicit
     destination put them below this folder, so every executor can read them.
@@ -41,9 +41,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an explicit output folder "
-            "or configure a shared checkpoint folder for the cluster")
+        # The warehouse is the other folder that the driver and all executors share.
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return root.rstrip("/")
 
 

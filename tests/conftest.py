@@ -18,13 +18,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", "benefitlens-tests", shuffle_partitions=8,
-                            extra_conf={"spark.ui.showConsoleProgress": "false"})
+                            extra_conf={"spark.ui.showConsoleProgress": "false",
+                                        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="benefitlens-checkpoints-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="benefitlens-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
 
 
