@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlens.llm import decontamination, html_text, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_store
+from benefitlens.llm import decontamination, html_text, katz, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_store
 from benefitlens.llm.common import read_table, tokenizer_path, word_count
 from benefitlens.session import fresh_folder
 
@@ -77,3 +77,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(read_table(spark, tables_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability under a backoff model of nine tenths of the documents."""
+    return katz.score(read_table(spark, tables_dir, "documents"))
