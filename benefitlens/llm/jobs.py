@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlens.llm import decontamination, html_text, katz, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_store
+from benefitlens.llm import decontamination, html_text, katz, line_dedup, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_store
 from benefitlens.llm.common import read_table, tokenizer_path, word_count
 from benefitlens.session import fresh_folder
 
@@ -82,3 +82,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability under a backoff model of nine tenths of the documents."""
     return katz.score(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that an earlier one holds."""
+    return line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
