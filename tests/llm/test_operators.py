@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from benefitlens.llm import (decontamination, html_text, katz, mixing, ngram_join, quality_rules, sharding,
+from benefitlens.llm import (decontamination, html_text, katz, line_dedup, mixing, ngram_join, quality_rules, sharding,
                              substring_dedup, token_store)
 from benefitlens.llm.common import tokenizer_path, word_count
 
@@ -163,3 +163,11 @@ def test_empty_tables(spark):
     assert katz.score(none).count() == 0
     assert ngram_join.near_duplicates(none).count() == 0
     assert mixing.mix(none, word_count(F.col("text")), F.col("source"), F.col("text"), F.lit(1)).count() == 0
+
+
+def test_repeated_lines_go_once(spark):
+    run = "\n".join(f"made-up line {i}" for i in range(40))
+    rows = [(1, "first\n" + run), (2, "moved\nby two\n" + run + "\nlast"), (3, None), (4, "one\ntwo"), (None, run)]
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].kept_text == rows[0][1] and got[4].kept_text == "one\ntwo" and got[None].kept_text == run
+    assert got[3].kept_text == "" and got[2].kept_text.startswith("moved") and len(got[2].kept_text) < len(run) / 2
