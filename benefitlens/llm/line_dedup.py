@@ -5,8 +5,8 @@ alike in texts whose lines are shifted. Of equal chunks of two or more lines, th
 one with the smallest ``doc_id`` and place stays. Chunks are first compared by hash;
 those that agree are compared byte by byte.
 
-Null and empty texts have no lines to lose. Rows that share a ``doc_id`` count as one
-document and lose the same places. Null ids lose nothing.
+Null and empty texts have no lines to lose. Rows that share ``doc_id`` and text count as
+one document and keep the same lines. Null ids come after all others.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefitlens.llm.common import let
+from benefitlens.llm.common import let, materialize
 
 LINES_PER_CHUNK = 4                     # on average
 
@@ -30,18 +30,30 @@ def line_chunks(text: Column) -> Column:
     return let(F.split(F.coalesce(text, F.lit("")), "\n", -1), cut)
 
 
+def line_count(text: Column) -> Column:
+    """The number of lines; 0 for null and empty texts."""
+    breaks = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+    return F.when(F.length(text) > 0, breaks + 1).otherwise(0).cast("long")
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_chunks``, ``n_removed`` chunks and the ``kept_text`` of every row."""
-    chunks = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(line_chunks(F.col("text"))).alias("at", "chunk"))
+    """``doc_id``, ``n_lines``, ``n_removed`` lines and the ``kept_text`` of every row."""
+    key = F.xxhash64("text").alias("text_hash")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
+    chunks = (docs.select("doc_id", key, F.posexplode(line_chunks(F.col("text"))).alias("at", "chunk"))
               .where(F.col("chunk").contains("\n")).withColumn("hash", F.xxhash64("chunk")))
-    place = F.struct("doc_id", "at")
     twice = (chunks.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high"))
              .where("low < high").select("hash"))
-    again = chunks.join(twice, "hash")
-    first = again.groupBy(F.col("chunk").alias("same")).agg(F.min(place).alias("first"))
-    gone = (again.join(first, F.col("chunk") == F.col("same")).where(place > F.col("first"))
-            .groupBy(F.col("doc_id").alias("d")).agg(F.collect_set("at").alias("gone")))
-    own = docs.select("doc_id", "text").join(gone, F.col("doc_id") == F.col("d"), "left").withColumn(
-        "gone", F.coalesce("gone", F.array().cast("array<int>"))).withColumn("chunks", line_chunks(F.col("text")))
-    return own.select("doc_id", F.size("chunks").alias("n_chunks"), F.size("gone").alias("n_removed"), F.array_join(
-        F.filter("chunks", lambda _, i: ~F.array_contains("gone", i)), "\n").alias("kept_text"))
+    again = materialize(chunks.join(twice, "hash"), "repeated lines")
+    first = again.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
+    gone = (again.join(first, ["hash", "chunk"]).where(place > F.col("first"))
+            .groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text"))
+            .agg(F.collect_set(F.struct("at", line_count(F.col("chunk")).alias("lines"))).alias("gone")))
+    own = docs.select("doc_id", "text", key).join(
+        gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text")), "left")
+    kept = F.array_join(F.filter(line_chunks(F.col("text")), lambda _, i: ~F.array_contains("gone.at", i)), "\n")
+    return own.select(
+        "doc_id", line_count(F.col("text")).alias("n_lines"),
+        F.aggregate(F.coalesce("gone.lines", F.array().cast("array<long>")), F.lit(0).cast("long"),
+                    lambda a, n: a + n).alias("n_removed"),
+        F.when(F.col("gone").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept).alias("kept_text"))

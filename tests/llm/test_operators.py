@@ -165,9 +165,18 @@ def test_empty_tables(spark):
     assert mixing.mix(none, word_count(F.col("text")), F.col("source"), F.col("text"), F.lit(1)).count() == 0
 
 
-def test_repeated_lines_go_once(spark):
+def test_repeated_lines_equal_brute_force(spark):
     run = "\n".join(f"made-up line {i}" for i in range(40))
-    rows = [(1, "first\n" + run), (2, "moved\nby two\n" + run + "\nlast"), (3, None), (4, "one\ntwo"), (None, run)]
-    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got[1].kept_text == rows[0][1] and got[4].kept_text == "one\ntwo" and got[None].kept_text == run
-    assert got[3].kept_text == "" and got[2].kept_text.startswith("moved") and len(got[2].kept_text) < len(run) / 2
+    rows = [(1, "first\n" + run), (2, "moved\nby two\n" + run + "\nlast"), (3, None), (4, "one\ntwo"), (None, run),
+            (2, "another text of this id\n" * 3), (5, run + "\n" + run), (5, run + "\n" + run), (6, ""), (7, "\n\n\n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    chunks = {r.text: r.chunks for r in docs.select("text", line_dedup.line_chunks(F.col("text")).alias("chunks")).collect()}
+    assert all("\n".join(c) == (text or "") for text, c in chunks.items())
+    seen, expected = set(), set()
+    for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0, r[1] != rows[1][1])):
+        kept = [c for c in chunks[text] if "\n" not in c or not (c in seen or seen.add(c))]
+        lost = sum(c.count("\n") + 1 for c in chunks[text]) - sum(c.count("\n") + 1 for c in kept)
+        expected.add((i, text.count("\n") + 1 if text else 0, lost, "\n".join(kept)))
+    got = [tuple(r) for r in line_dedup.remove_repeated_lines(docs).collect()]
+    assert set(got) == expected and len(got) == len(rows)
+    assert next(r for r in got if r[0] == 1)[2] == 0 and sum(r[2] for r in got) > 100
