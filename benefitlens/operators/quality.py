@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from benefitlens.functions.ein import normalize_ein
 from benefitlens.functions.text import clean_email, load_domain
@@ -25,6 +26,7 @@ LINEAGE_AND_ENRICHMENT = [SOURCE_COL, ROWID_COL, "company_domain"] + [
     f"enrich_{k}" for k in ENRICHMENT_FIELDS]
 
 ERROR_COLUMNS = ["row_id", "field", "error_reason", "source"]
+ERROR_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ERROR_COLUMNS])
 EMAIL_RULE = ("email", "invalid_or_missing_email")
 EIN_RULE = ("company_ein", "missing_ein_infer_failed")
 

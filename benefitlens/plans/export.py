@@ -9,37 +9,25 @@ from benefitlens.plans.claims import cost_spikes_report
 from benefitlens.plans.coverage import coverage_gaps_report
 from benefitlens.plans.roster import roster_reconciliation_report
 from benefitlens.session import fresh_folder
+from benefitlens.sources.csv import write_csv_file
 
 REPORTS = (("gaps", coverage_gaps_report),
            ("spikes", cost_spikes_report),
            ("roster", roster_reconciliation_report))
 
 
-def write_report_csv(report: DataFrame, path: str, single_file: bool = False) -> int:
-    """Write a report as CSV with a header line; return the data rows written.
-
-    Rows keep the report's order: a sorted frame is range-partitioned, and
-    part files are numbered in partition order. ``single_file`` writes one
-    part (one task) for small reports that must be a single file; a report
-    without rows still gets its header.
-    """
+def write_report_csv(report: DataFrame, path: str) -> int:
+    """Write a report, in its order, as one CSV file with a header line; return its row count."""
     counter = Observation("rows")
-    observed = report.observe(counter, F.count(F.lit(1)).alias("rows"))
-    if single_file:
-        observed = observed.coalesce(1)
-    observed.write.mode("overwrite").option("header", True).csv(path)
+    write_csv_file(report.observe(counter, F.count(F.lit(1)).alias("rows")), path)
     return int(counter.get.get("rows", 0))
 
 
-def export_reports(spark: SparkSession, tables_dir: str, output_dir: str,
-                   single_file: bool = False) -> DataFrame:
+def export_reports(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
     """Run the gap, spike and roster reports in that order, writing each to
-    ``<output_dir>/<report>``; the first failure stops the rest."""
-    rows = []
-    for name, build in REPORTS:
-        written = write_report_csv(build(spark, tables_dir), f"{output_dir.rstrip('/')}/{name}",
-                                   single_file)
-        rows.append((name, written))
+    ``<output_dir>/<report>.csv``; the first failure stops the rest."""
+    rows = [(name, write_report_csv(build(spark, tables_dir), f"{output_dir.rstrip('/')}/{name}.csv"))
+            for name, build in REPORTS]
     return spark.createDataFrame(rows, "report string, rows long")
 
 

@@ -9,9 +9,11 @@ from benefitlens.functions.ein import normalize_ein, squeeze_ein
 from benefitlens.functions.text import clean_email, load_domain, roster_domain, roster_email
 from benefitlens.functions.time import lenient_timestamp
 from benefitlens.operators.quality import (
-    POSITION, ROWID_COL, SOURCE_COL, annotate, dedupe_with_counts, distinct_valid_rows,
-    error_rows,
+    ERROR_SCHEMA, POSITION, ROWID_COL, SOURCE_COL, annotate, dedupe_with_counts,
+    distinct_valid_rows, error_rows,
 )
+from benefitlens.session import fresh_folder
+from benefitlens.sources.csv import read_feed_csv, write_csv_file
 from benefitlens.sources.lookup import load_domain_lookup, load_enrichment_defaults
 from benefitlens.sources.tables import SOURCES, TableFolder
 
@@ -34,22 +36,36 @@ def clean_validate_source(spark: SparkSession, tables_dir: str,
     return distinct_valid_rows(annotated), error_rows(annotated)
 
 
+def clean_validate_job(spark: SparkSession, tables_dir: str, source: str,
+                       output_dir: str | None = None) -> DataFrame:
+    """Clean one whole source once, into a fresh folder (or ``output_dir``).
+
+    The error rows are delivered there as ``errors.csv``; the valid, distinct
+    rows are returned.
+    """
+    folder = output_dir or fresh_folder(spark, f"clean_validate_{source}")
+    annotated_source(spark, tables_dir, source).write.parquet(f"{folder}/checked")
+    checked = spark.read.parquet(f"{folder}/checked")
+    write_csv_file(error_rows(checked), f"{folder}/errors.csv")
+    return distinct_valid_rows(checked)
+
+
 def clean_validate_employees_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid, distinct, cleaned and enriched employees rows."""
-    return clean_validate_source(spark, tables_dir, "employees")[0]
+    """Valid, distinct, cleaned and enriched employees rows; errors go to a CSV file."""
+    return clean_validate_job(spark, tables_dir, "employees")
 
 
 def clean_validate_plans_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid, distinct, cleaned plans rows."""
-    return clean_validate_source(spark, tables_dir, "plans")[0]
+    """Valid, distinct, cleaned plans rows; errors go to a CSV file."""
+    return clean_validate_job(spark, tables_dir, "plans")
 
 
 def clean_validate_claims_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid, distinct, cleaned claims rows."""
-    return clean_validate_source(spark, tables_dir, "claims")[0]
+    """Valid, distinct, cleaned claims rows; errors go to a CSV file."""
+    return clean_validate_job(spark, tables_dir, "claims")
 
 
-def validation_errors_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def failed_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every failed rule of every employees, plans and claims row."""
     out = None
     for source in SOURCES:
@@ -58,16 +74,23 @@ def validation_errors_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def validation_errors_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every failed rule to one CSV file, ``errors.csv``, and return its rows."""
+    path = f"{output_dir or fresh_folder(spark, 'validation_errors')}/errors.csv"
+    write_csv_file(failed_rules(spark, tables_dir), path)
+    return read_feed_csv(spark, path, ERROR_SCHEMA, multi_line=False)
+
+
 def error_summary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of validation errors per source, field and reason."""
-    return (validation_errors_table(spark, tables_dir)
+    return (failed_rules(spark, tables_dir)
             .groupBy("source", "field", "error_reason")
             .agg(F.count(F.lit(1)).alias("errors")))
 
 
 def has_errors_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: whether any validation rule failed. Stops at the first error found."""
-    errors = validation_errors_table(spark, tables_dir).limit(1)
+    errors = failed_rules(spark, tables_dir).limit(1)
     return errors.agg((F.count(F.lit(1)) > 0).alias("has_errors"))
 
 

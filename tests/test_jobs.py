@@ -4,13 +4,16 @@ the reports, event columns, and the approximate roster against the exact one."""
 
 from __future__ import annotations
 
+import csv
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from benefitlens.functions.ein import normalize_ein
 from benefitlens.functions.text import strip_whitespace
-from benefitlens.plans import coverage, export, loading, lookups, roster
+from benefitlens.plans import export, loading, lookups, quality, roster
+from benefitlens.sources.csv import write_csv_file
 from tests.test_graph import _union_find
 
 
@@ -36,14 +39,38 @@ def test_identity_clusters_match_union_find(spark, sf001):
     assert got == expected
 
 
-def test_report_export_writes_headered_csv(spark, sf001, scratch):
+def test_report_export_writes_one_csv_file_per_report(spark, sf001, scratch):
     counts = {r.report: r.rows for r in export.export_reports(spark, sf001, scratch).collect()}
-    gaps = coverage.coverage_gaps_report(spark, sf001)
-    assert counts["gaps"] == gaps.count()
-    back = spark.read.option("header", True).csv(os.path.join(scratch, "gaps"))
-    assert back.columns == gaps.columns and back.count() == counts["gaps"]
-    assert counts["roster"] == roster.roster_reconciliation_report(spark, sf001).count()
-    assert set(counts) == {"gaps", "spikes", "roster"}
+    assert sorted(f for f in os.listdir(scratch) if f[0] != ".") == ["gaps.csv", "roster.csv", "spikes.csv"]
+    for name, build in export.REPORTS:
+        report = build(spark, sf001)
+        with open(os.path.join(scratch, f"{name}.csv"), newline="") as f:
+            header, *rows = csv.reader(f)
+        assert header == report.columns and len(rows) == counts[name]
+        assert [r[0] for r in rows] == [str(r[0]) for r in report.collect()]
+
+
+def test_error_rows_are_delivered_beside_valid_ones(spark, sf001, scratch):
+    expected = sorted(map(tuple, quality.failed_rules(spark, sf001).collect()))
+    found = []
+    for source in ("employees", "plans", "claims"):
+        folder = os.path.join(scratch, source)
+        valid = quality.clean_validate_job(spark, sf001, source, folder)
+        assert valid.count() > 0
+        with open(os.path.join(folder, "errors.csv"), newline="") as f:
+            header, *rows = csv.reader(f)
+        assert header == ["row_id", "field", "error_reason", "source"]
+        found += map(tuple, rows)
+    assert sorted(found) == expected
+    assert sorted(map(tuple, quality.validation_errors_table(spark, sf001).collect())) == expected
+
+
+def test_csv_file_without_rows_has_its_header(spark, scratch):
+    path = os.path.join(scratch, "none.csv")
+    write_csv_file(spark.createDataFrame([], "a long, b string"), path)
+    assert open(path).read() == "a,b\n"
+    with pytest.raises(FileExistsError):
+        write_csv_file(spark.range(3), path)
 
 
 def test_event_columns(spark, sf001):

@@ -15,8 +15,8 @@ JOBS = {
     "cost_spikes_prior_period": claims.prior_period_spikes_report,
     "roster": roster.roster_reconciliation_report,
     "roster_approx": roster.roster_approx_report,
-    "clean_employees": quality.clean_validate_employees_table,
-    "validation_errors": quality.validation_errors_table,
+    "clean_employees": lambda spark, tables: quality.clean_validate_source(spark, tables, "employees")[0],
+    "validation_errors": quality.failed_rules,
     "enrich_by_domain": lookups.enrich_by_domain_table,
     "high_water_filter": loading.high_water_filter_table,
     "late_claims": claims.late_claim_arrivals_table,
@@ -67,8 +67,8 @@ def test_late_claims_push_both_bounds(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["coverage_gaps", "coverage_spans"])
-def test_plan_groups_are_split_over_range_chunks(spark, sf001, name):
+def test_windows_over_plans_stay_within_range_chunks(spark, sf001, name):
+    # The chunks themselves are stored before this plan starts; tests/test_intervals.py checks them.
     plan = _plan(JOBS[name](spark, sf001))
-    assert "rangepartitioning(company_ein" in plan
     windows = [line for line in plan.splitlines() if "Window [" in line and "company_ein" in line]
     assert windows and all("_chunk" in line for line in windows)
