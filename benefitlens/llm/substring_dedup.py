@@ -117,9 +117,11 @@ def _remove(width: int):
 
 def _intervals(text: str, repeats: np.ndarray, width: int) -> list[tuple[int, int]]:
     """Maximal stretches of words that the windows with these hashes cover."""
-    starts = np.concatenate([
-        first + np.flatnonzero(np.isin(HashedWords(words).windows(width), repeats))
-        for pieces, words in word_blocks([split_words(text)], width - 1) for _, first, _, _ in pieces])
+    starts = [np.zeros(0, np.int64)]
+    for pieces, words in word_blocks([split_words(text)], width - 1):
+        again = np.isin(HashedWords(words).windows(width), repeats)
+        starts += [first + np.flatnonzero(again[at:at + max(0, n - width + 1)]) for _, first, at, n in pieces]
+    starts = np.concatenate(starts)
     if not len(starts):
         return []
     breaks = np.flatnonzero(np.diff(starts) > width)

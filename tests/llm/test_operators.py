@@ -55,6 +55,17 @@ def test_removed_passages_equal_brute_force(docs):
     assert sorted(expected) == sorted(tuple(r) for r in got.drop("removed").collect())
 
 
+def test_removed_passages_of_a_text_hashed_in_parts(spark):
+    own = [f"{i:x}" for i in range(300_000)]
+    early, late, seam = ([f"{name}{i}" for i in range(20)] for name in ("early", "late", "seam"))
+    own[1000:1020], own[131_065:131_085], own[290_000:290_020] = early, seam, late
+    rows = [(1, " ".join(early + ["between"] + late + ["and"] + seam)), (2, " ".join(own))]
+    got = {r.doc_id: r for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].n_removed == 0 and got[2].n_removed == 60
+    assert [tuple(r) for r in got[2].removed] == [(1000, 1020), (131_065, 131_085), (290_000, 290_020)]
+    assert got[2].kept_text.split() == own[:1000] + own[1020:131_065] + own[131_085:290_000] + own[290_020:]
+
+
 def test_near_duplicate_classes_equal_brute_force(docs):
     sets = {}
     for r in texts():
