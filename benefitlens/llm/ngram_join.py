@@ -43,8 +43,10 @@ _SHIFT = np.uint64(64 - 18)
 
 def shingles(words: list[bytes]) -> np.ndarray:
     """Sorted distinct shingle hashes of one text."""
-    width = min(WIDTH, len(words))
-    parts = [HashedWords(part).windows(width) for _, part in word_blocks([words], width - 1)] if width else []
+    width, parts = min(WIDTH, len(words)), []
+    for pieces, block in word_blocks([words], width - 1) if width else ():
+        hashes = HashedWords(block).windows(width)
+        parts += [hashes[at:at + n - width + 1] for _, _, at, n in pieces]
     return np.unique(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
 
 

@@ -83,6 +83,11 @@ def test_near_duplicate_classes_equal_brute_force(docs):
     assert got == {i: (len(s), smallest[i]) for i, s in sets.items()}
 
 
+def test_shingles_of_a_text_hashed_in_parts():
+    own = [b"%x" % i for i in range(300_000)]
+    assert len(ngram_join.shingles(own)) == len({tuple(own[i:i + 5]) for i in range(len(own) - 4)})
+
+
 def test_benchmark_hits_and_removal(spark, docs):
     rows = texts()
     item = " ".join(rows[32][1].split()[100:115]).upper()
