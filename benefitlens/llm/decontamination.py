@@ -57,11 +57,14 @@ def _window_hashes(words: Column, width: int) -> Column:
 
 
 def _covered(hits: Column) -> Column:
-    """Intervals of words, each cut off where the next one starts, as (start, end)."""
-    return let(F.sort_array(hits), lambda h: F.transform(h, lambda x, i: F.struct(
-        x["at"].alias("start"),
-        F.least(x["at"] + x["width"], F.greatest(F.coalesce(F.get(h, i + 1)["at"], x["at"] + x["width"]), x["at"]))
-        .alias("end"))))
+    """Maximal intervals of words that the hit windows cover, as (start, end)."""
+    places = F.array_sort(F.array_distinct(F.flatten(F.transform(
+        hits, lambda x: F.sequence(x["at"], x["at"] + x["width"] - 1)))))
+    starts = let(places, lambda p: F.struct(
+        F.filter(p, lambda x, i: (i == 0) | (F.get(p, i - 1) < x - 1)).alias("first"),
+        F.filter(p, lambda x, i: (i == F.size(p) - 1) | (F.get(p, i + 1) > x + 1)).alias("last")))
+    return let(starts, lambda s: F.zip_with(s["first"], s["last"], lambda a, b: F.struct(
+        a.alias("start"), (b + 1).alias("end"))))
 
 
 def find_hits(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:

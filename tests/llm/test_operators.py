@@ -102,6 +102,16 @@ def test_benchmark_hits_and_removal(spark, docs):
     assert got[5][2] == rows[5][1] and marked.count() == docs.count() + 1
 
 
+def test_benchmark_item_inside_a_longer_one(spark):
+    own = [f"w{i}" for i in range(40)]
+    items = [(1, " ".join(own[5:15])), (2, " ".join(own[8:11])), (3, " ".join(own[20:32])), (4, own[39])]
+    docs = spark.createDataFrame([(1, " ".join(own))], "doc_id long, text string")
+    marked = decontamination.mark(docs, spark.createDataFrame(items, "item_id long, text string"))
+    got = marked.withColumn("cleaned", decontamination.without_spans(F.col("text"), F.col("overlap.spans"))).first()
+    assert [tuple(s) for s in got.overlap.spans] == [(5, 15), (20, 32), (39, 40)] and got.overlap.n_hit == 23
+    assert got.cleaned.split() == own[:5] + own[15:20] + own[32:39]
+
+
 def test_mix_reaches_targets_and_repeats(docs):
     def run():
         return mixing.mix(docs, word_count(F.col("text")), F.col("source"), F.struct("doc_id", "text"), F.col("place") % 3 + 1)
