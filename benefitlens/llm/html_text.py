@@ -5,8 +5,9 @@ path the amount of text outside links and its punctuation are added up; running
 text has much of both. The sums are smoothed by passing them on to all prefixes
 of the path, so that headings and short paragraphs share in their neighbours'
 weight. From the root, the search follows the child that holds at least
-``SHARE`` of the weight, which fuses the article's paths under one element, and
-then drops paths that are mostly links. Elements whose tag, role, class or id
+``SHARE`` of the weight, down to an article or main element, which is kept whole.
+On pages without one, branches beside the way down stay if they hold a heading or
+running text. Paths that are mostly links are dropped. Elements whose tag, role, class or id
 names them as furniture (menus, footers, adverts, forms, comments) never count.
 
 Null and empty pages have empty text. Pages are independent of each other, so
@@ -38,6 +39,8 @@ _BLOCKS = {"html", "body", "address", "article", "blockquote", "caption", "cente
            "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "li", "main",
            "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr",
            "ul"} | _FURNITURE_TAGS
+_MARKED = {"article", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _SECTIONS = {"html", "body", "article", "center", "div", "main", "section", "table", "tbody", "td", "tr"}
 _CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                   "th": {"td", "th"}}
@@ -89,13 +92,18 @@ def _blocks(page: str) -> Iterator[tuple[tuple, str, int]]:
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by empty lines."""
-    blocks = list(_blocks(page or ""))
+    # An element's own text is a child of it, like the elements inside.
+    blocks = [(path + (("", 0),), text, linked) for path, text, linked in _blocks(page or "")]
     weight: dict[tuple, float] = defaultdict(float)
     size: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
+    running = set()
     for path, text, linked in blocks:
-        own = (len(text) - linked) + 10 * len(_PUNCTUATION.findall(text)) * (linked < len(text)) + 0.01
+        marks = len(_PUNCTUATION.findall(text)) * (linked < len(text))
+        own = (len(text) - linked) + 10 * marks + 0.01
         for depth in range(len(path) + 1):
             weight[path[:depth]] += own
+            if marks or path[-2:-1] and path[-2][0] in _HEADINGS:
+                running.add(path[:depth])
         size[path][0] += len(text)
         size[path][1] += linked
     children = defaultdict(list)
@@ -103,12 +111,18 @@ def main_text(page: str | None) -> str:
         if path:
             children[path[:-1]].append(path)
     top: tuple = ()
+    kept = set()
     while children[top]:
         best = max(children[top], key=weight.__getitem__)
         if best[-1][0] not in _SECTIONS or weight[best] < SHARE * weight[top]:
             break
+        kept.update(c for c in children[top] if c != best and c in running)
         top = best
-    return "\n\n".join(text for path, text, _ in blocks if path[:len(top)] == top
+        if top[-1][0] in _MARKED:
+            kept.clear()
+            break
+    kept.add(top)
+    return "\n\n".join(text for path, text, _ in blocks if any(path[:depth] in kept for depth in range(len(path) + 1))
                        and size[path][1] <= MOST_LINKED * size[path][0])
 
 

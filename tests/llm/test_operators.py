@@ -182,6 +182,18 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<!-- cut") == ""
 
 
+def test_page_text_keeps_all_parts_of_the_article():
+    long = "A long part, with much text. " * 30
+    body = f"<h1>Head</h1><p>An introduction.</p><section><h2>One</h2><p>{long}</p></section><section><h2>Two</h2><p>Short.</p></section>"
+    whole = f"Head\n\nAn introduction.\n\nOne\n\n{long.strip()}\n\nTwo\n\nShort."
+    menu = "<div><a href=/a>Home</a> <a href=/b>News, and more</a></div>"
+    for tag in ("article", "main", "div"):
+        assert html_text.main_text(f"<body>{menu}<{tag}>{body}</{tag}><footer>Us.</footer></body>") == whole
+    assert html_text.main_text(f"<body><div>Buy this.</div><article><h1>Head</h1><div><p>{long}</p></div></article>") == (
+        f"Head\n\n{long.strip()}")
+    assert html_text.main_text(f"<div>Before it, this.<div><p>{long}</p></div></div>") == f"Before it, this.\n\n{long.strip()}"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert substring_dedup.remove_repeats(none).count() == 0
