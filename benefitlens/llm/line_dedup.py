@@ -1,9 +1,9 @@
-"""Removal of repeated runs of lines, by content-defined chunks.
+"""Removal of repeated runs of lines.
 
-A rolling hash over three line hashes chooses where a chunk starts, so chunks fall
-alike in texts whose lines are shifted. Of equal chunks of two or more lines, the
-one with the smallest ``doc_id`` and place stays. Chunks are first compared by hash;
-those that agree are compared byte by byte.
+Every two neighbouring lines are compared with all others by their SHA-256 digest.
+Two lines that stand earlier too, in a text with a smaller ``doc_id`` or further up
+in the same text, are removed, and so is every longer run, which is made of such pairs.
+A pair that overlaps its own first place stays: three equal lines hold no run twice.
 
 Null and empty texts have no lines to lose. Rows that share ``doc_id`` and text count as
 one document and keep the same lines. Null ids come after all others.
@@ -16,18 +16,17 @@ from pyspark.sql import functions as F
 
 from benefitlens.llm.common import let, materialize
 
-LINES_PER_CHUNK = 4                     # on average
 
+def text_lines(text: Column) -> Column:
+    """The lines of a text; joined by newlines they are the text again."""
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
-def line_chunks(text: Column) -> Column:
-    """The text cut into runs of lines; joined by newlines they are the text again."""
-    def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda x: F.xxhash64(x))
-        starts = let(hashes, lambda h: F.filter(F.sequence(F.lit(0), F.size(h) - 1), lambda i: (i == 0) | (
-            F.pmod(F.xxhash64(F.get(h, i - 2), F.get(h, i - 1), F.get(h, i)), F.lit(LINES_PER_CHUNK)) == 0)))
-        return let(starts, lambda s: F.transform(s, lambda a, k: F.array_join(
-            F.slice(lines, a + 1, F.coalesce(F.get(s, k + 1), F.size(lines)) - a), "\n")))
-    return let(F.split(F.coalesce(text, F.lit("")), "\n", -1), cut)
+
+def line_pairs(text: Column) -> Column:
+    """One digest per line that has a next one, of both lines."""
+    return let(text_lines(text), lambda lines: F.transform(
+        F.slice(lines, 2, F.size(lines)),
+        lambda following, i: F.unhex(F.sha2(F.concat(F.get(lines, i), F.lit("\n"), following), 256))))
 
 
 def line_count(text: Column) -> Column:
@@ -40,20 +39,20 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_lines``, ``n_removed`` lines and the ``kept_text`` of every row."""
     key = F.xxhash64("text").alias("text_hash")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
-    chunks = (docs.select("doc_id", key, F.posexplode(line_chunks(F.col("text"))).alias("at", "chunk"))
-              .where(F.col("chunk").contains("\n")).withColumn("hash", F.xxhash64("chunk")))
-    twice = (chunks.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high"))
-             .where("low < high").select("hash"))
-    again = materialize(chunks.join(twice, "hash"), "repeated lines")
-    first = again.groupBy("hash", "chunk").agg(F.min(place).alias("first"))
-    gone = (again.join(first, ["hash", "chunk"]).where(place > F.col("first"))
+    pairs = docs.select("doc_id", key, F.posexplode(line_pairs(F.col("text"))).alias("at", "pair"))
+    first = materialize(pairs.groupBy("pair").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                        .where("first < last").select("pair", "first"), "repeated lines")
+    overlaps = (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+                & (F.col("at") == F.col("first.at") + 1))
+    gone = (pairs.join(first, "pair").where((place > F.col("first")) & ~overlaps)
             .groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text"))
-            .agg(F.collect_set(F.struct("at", line_count(F.col("chunk")).alias("lines"))).alias("gone")))
+            .agg(F.collect_set("at").alias("starts"))
+            .select("of", "of_text", F.array_union("starts", F.transform("starts", lambda at: at + 1)).alias("gone")))
     own = docs.select("doc_id", "text", key).join(
         gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text")), "left")
-    kept = F.array_join(F.filter(line_chunks(F.col("text")), lambda _, i: ~F.array_contains("gone.at", i)), "\n")
+    kept = let(text_lines(F.col("text")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i)), "\n"))
     return own.select(
         "doc_id", line_count(F.col("text")).alias("n_lines"),
-        F.aggregate(F.coalesce("gone.lines", F.array().cast("array<long>")), F.lit(0).cast("long"),
-                    lambda a, n: a + n).alias("n_removed"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
         F.when(F.col("gone").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept).alias("kept_text"))

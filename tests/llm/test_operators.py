@@ -207,14 +207,18 @@ def test_repeated_lines_equal_brute_force(spark):
     run = "\n".join(f"made-up line {i}" for i in range(40))
     rows = [(1, "first\n" + run), (2, "moved\nby two\n" + run + "\nlast"), (3, None), (4, "one\ntwo"), (None, run),
             (2, "another text of this id\n" * 3), (5, run + "\n" + run), (5, run + "\n" + run), (6, ""), (7, "\n\n\n")]
+    rows += [(8, "own 1\nshared a\nshared b\nown 2"), (9, "own 3\nshared a\nshared b\nown 4\none\ntwo"), (10, "a\na\na"),
+             (11, "shared a\nb")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    chunks = {r.text: r.chunks for r in docs.select("text", line_dedup.line_chunks(F.col("text")).alias("chunks")).collect()}
-    assert all("\n".join(c) == (text or "") for text, c in chunks.items())
-    seen, expected = set(), set()
+    seen, expected = {}, set()
     for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0, r[1] != rows[1][1])):
-        kept = [c for c in chunks[text] if "\n" not in c or not (c in seen or seen.add(c))]
-        lost = sum(c.count("\n") + 1 for c in chunks[text]) - sum(c.count("\n") + 1 for c in kept)
-        expected.add((i, text.count("\n") + 1 if text else 0, lost, "\n".join(kept)))
+        lines, gone = (text or "").split("\n"), set()
+        for at in range(len(lines) - 1):
+            place = seen.setdefault((lines[at], lines[at + 1]), (i, text, at))
+            if place not in ((i, text, at), (i, text, at - 1)):
+                gone |= {at, at + 1}
+        expected.add((i, len(lines) if text else 0, len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone)))
     got = [tuple(r) for r in line_dedup.remove_repeated_lines(docs).collect()]
     assert set(got) == expected and len(got) == len(rows)
     assert next(r for r in got if r[0] == 1)[2] == 0 and sum(r[2] for r in got) > 100
+    assert {r[0]: r[3] for r in got if r[0] in (9, 10)} == {9: "own 3\nown 4", 10: "a\na\na"}
