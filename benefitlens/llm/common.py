@@ -13,6 +13,7 @@ from benefitlens.session import fresh_folder
 
 SPACES = r"[ \t-\r]+"                   # ASCII white space: 0x20, 0x09 to 0x0D
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -39,21 +40,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, rows_per_batch: int | None = None) -> DataFrame:
     """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
 
     Later steps start from these files, so a lost executor replays one step
     only, and work that two readers share is done once. Shuffle files of the
-    finished step are dropped as soon as it is written.
+    finished step are dropped as soon as it is written. ``rows_per_batch`` bounds
+    what a Python function of this step gets at once, for rows of megabytes.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, re.sub(r"\W+", "-", name))
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
+    settings = {_CLEANUP: "true"} | ({_BATCH_ROWS: str(rows_per_batch)} if rows_per_batch else {})
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitlens.llm import decontamination, html_text, katz, line_dedup, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_store
+from benefitlens.llm import decontamination, html_text, inner_products, katz, line_dedup, mixing, ngram_join, quality_rules, sharding, substring_dedup, token_alignment, token_store
 from benefitlens.llm.common import read_table, tokenizer_path, word_count
 from benefitlens.session import fresh_folder
 
@@ -87,3 +87,22 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one holds."""
     return line_dedup.remove_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others.
+
+    Components are taken in steps of 1/256; vectors with null or non-finite ones are left out.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    vectors = read_table(spark, tables_dir, "embeddings").where(F.forall("embedding", finite)).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    return inner_products.top_products(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    scored = token_alignment.score_alignments(read_table(spark, tables_dir, "documents"),
+                                              tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                         "groups_sha256")
