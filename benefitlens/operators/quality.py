@@ -64,8 +64,7 @@ def annotate(source: str, df: DataFrame, defaults: EnrichmentDefaults,
         out = out.withColumn("email", clean_email("email"))
     ein = normalize_ein("company_ein") if "company_ein" in df.columns else F.lit(None).cast("string")
     out = out.withColumn("company_ein", ein)
-    if "company_ein" not in source_cols:
-        source_cols.append("company_ein")
+    added = [] if "company_ein" in source_cols else ["company_ein"]
     out = lineage(out, source)
 
     if has_email:
@@ -91,7 +90,7 @@ def annotate(source: str, df: DataFrame, defaults: EnrichmentDefaults,
     rules.append(_rule(F.col("company_ein").isNull(), EIN_RULE))
     errors = F.filter(F.array(*rules), lambda r: r.isNotNull()).alias(ERRORS_COL)
 
-    return out.select(*source_cols, SOURCE_COL, ROWID_COL, "company_domain", *enriched,
+    return out.select(*source_cols, SOURCE_COL, ROWID_COL, *added, "company_domain", *enriched,
                       POSITION, errors)
 
 

@@ -60,3 +60,9 @@ def fresh_folder(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A new, never-used folder for one run of ``job`` below ``base``."""
     root = (base or f"{shared_root(spark)}/benefitlens").rstrip("/")
     return f"{root}/{job}/{uuid.uuid4().hex}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made with :func:`fresh_folder`."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
