@@ -2,10 +2,9 @@
 
 In a shuffled left join every row with a null key hashes to the same
 partition, so a feed where many rows lack a domain would send them all to
-one task. Null keys are therefore replaced by a per-row salt that starts
-with U+0000, a character no dimension key starts with (such keys are
-dropped from the dimension side), so the rows spread over all partitions
-and still match nothing. Broadcast joins are unaffected. The salt is a
+one task. The join therefore has a second key, which is a per-row salt where
+the first one is null, so those rows spread over all partitions and still
+match nothing. Broadcast joins are unaffected. The salt is a
 per-row position, not a value of the row, so even many exact copies of one
 row without a key are spread.
 """
@@ -15,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALT_PREFIX = "\u0000"
-
 
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                               salt: Column | None = None) -> DataFrame:
@@ -32,7 +29,6 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
     if salt is None:
         salt = (F.xxhash64(*[F.col(c) for c in left.columns]) if left.isStreaming
                 else F.monotonically_increasing_id())
-    spread = F.coalesce(F.col(left_key), F.concat(F.lit(_SALT_PREFIX), salt.cast("string")))
-    keyed = left.withColumn("__join_key__", spread)
-    dims = right.where(~F.col(right_key).startswith(_SALT_PREFIX))
-    return keyed.join(dims, keyed["__join_key__"] == dims[right_key], "left").drop("__join_key__")
+    keyed = left.withColumn("__join_key__", F.coalesce(F.col(left_key), salt.cast("string")))
+    same = (keyed["__join_key__"] == right[right_key]) & (keyed[left_key] == right[right_key])
+    return keyed.join(right, same, "left").drop("__join_key__")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefitlens.functions.time import midnight_utc, utc_date
 from benefitlens.operators import timeseries
+from benefitlens.operators.claim_matching import match_claims
 from benefitlens.operators.incremental import mark_literal
-from benefitlens.operators.quality import dedupe_with_counts
+from benefitlens.operators.quality import dedupe_with_counts, distinct_valid_rows
+from benefitlens.operators.reserving import estimate_incurred
+from benefitlens.plans.quality import annotated_source
 from benefitlens.sources.state import marks_from_table
 from benefitlens.sources.tables import TableFolder
 
@@ -99,3 +104,17 @@ def late_claim_arrivals_table(spark: SparkSession, tables_dir: str) -> DataFrame
             .agg(F.count(F.lit(1)).alias("late_claims"),
                  F.sum("amount").alias("late_amount"),
                  F.max(delay).alias("max_delay_days")))
+
+
+def claim_coverage_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every clean claim with the plan in force on its service date."""
+    clean = lambda source: distinct_valid_rows(annotated_source(spark, tables_dir, source))
+    return match_claims(clean("claims"), clean("plans"))
+
+
+VALUATION = dt.date(2024, 12, 31)
+
+
+def incurred_claims_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expected final cost of every company's service months at the end of 2024."""
+    return estimate_incurred(distinct_valid_rows(annotated_source(spark, tables_dir, "claims")), VALUATION)

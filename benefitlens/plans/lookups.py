@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefitlens.functions.ein import normalize_ein
-from benefitlens.functions.text import clean_email, load_domain, strip_whitespace
+from benefitlens.functions.text import clean_email, load_domain, roster_domain, roster_email, strip_whitespace
 from benefitlens.operators.enrich import enrich_by_domain
 from benefitlens.operators.graph import connected_components
+from benefitlens.operators.spelling import near_words
 from benefitlens.sources import lookup as lk
 from benefitlens.sources.tables import TableFolder
 
@@ -78,7 +79,8 @@ def company_identity_clusters_table(spark: SparkSession, tables_dir: str) -> Dat
     """Domains and EINs of the same company, following lookup and company links.
 
     Nodes are normalised domains and EINs; every lookup entry with an EIN and
-    every companies row is an edge. A component is named by its smallest EIN.
+    every companies row is an edge. A component is named by its smallest EIN; a
+    domain without any EIN is alone and has no name.
     Component sizes are counted with a grouped aggregate and joined back, so
     one very large component is never gathered into one window partition.
     """
@@ -88,14 +90,39 @@ def company_identity_clusters_table(spark: SparkSession, tables_dir: str) -> Dat
         normalize_ein("company_ein").alias("ein"))
     listed = t.table("companies").select(F.lower("domain").alias("domain"),
                                          normalize_ein("company_ein").alias("ein"))
-    edges = (entries.unionByName(listed)
-             .where(F.col("ein").isNotNull() & F.col("domain").isNotNull())
+    links = entries.unionByName(listed).where(F.col("domain").isNotNull())
+    edges = (links.where(F.col("ein").isNotNull())
              .select(_node_id(_DOMAIN_PREFIX, F.col("domain")).alias("src"),
                      _node_id(_EIN_PREFIX, F.col("ein")).alias("dst")))
     labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    alone = links.groupBy("domain").agg(F.count("ein").alias("eins")).where("eins = 0").select(
+        F.col("domain").alias("node"), F.lit("domain").alias("kind"), F.lit(None).cast("string").alias("cluster_id"),
+        F.lit(1).cast("long").alias("cluster_size"))
     return labels.join(sizes, "component").select(
         F.expr("substring(node, 2)").alias("node"),
         F.when(F.col("node").startswith(_EIN_PREFIX), "ein").otherwise("domain").alias("kind"),
         F.expr("substring(component, 2)").alias("cluster_id"),
-        F.col("cluster_size").cast("long").alias("cluster_size"))
+        F.col("cluster_size").cast("long").alias("cluster_size")).unionByName(alone)
+
+
+def email_domain_suggestions_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Email domains that are not listed, with the listed one that was probably meant.
+
+    The nearest listed domain within two typing mistakes is suggested; ``candidates``
+    tells how many are equally near.
+    """
+    lookup = domain_lookup_table(spark, tables_dir)
+    # People are counted per domain before the listed domains are taken out, so that
+    # one domain with very many employees is one row there.
+    used = (TableFolder(spark, tables_dir).feed("employees")
+            .select("person_id", roster_domain(roster_email("email")).alias("word")).where("word IS NOT NULL").distinct()
+            .groupBy("word").agg(F.count("person_id").alias("employees")))
+    unknown = used.join(lookup.select(F.col("domain").alias("word")), "word", "left_anti")
+    known = lookup.where("company_ein IS NOT NULL").select(F.col("domain").alias("known"), "company_ein")
+    near = near_words(unknown, known).groupBy("word", "employees").agg(
+        F.min(F.struct("distance", "known", "company_ein")).alias("best"), F.count_if(F.col("distance") == 1).alias("at_one"),
+        F.count("*").alias("all"))
+    return near.select(
+        F.col("word").alias("domain"), "employees", F.col("best.known").alias("suggestion"), "best.company_ein",
+        F.col("best.distance").cast("long").alias("distance"), F.when(F.col("at_one") > 0, F.col("at_one")).otherwise(F.col("all")).alias("candidates"))

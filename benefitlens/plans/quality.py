@@ -13,7 +13,7 @@ from benefitlens.operators.quality import (
     distinct_valid_rows, error_rows,
 )
 from benefitlens.session import fresh_folder
-from benefitlens.sources.csv import read_feed_csv, write_csv_file
+from benefitlens.sources.csv import read_feed_csv, write_error_csv
 from benefitlens.sources.lookup import load_domain_lookup, load_enrichment_defaults
 from benefitlens.sources.tables import SOURCES, TableFolder
 
@@ -40,28 +40,28 @@ def clean_validate_job(spark: SparkSession, tables_dir: str, source: str,
                        output_dir: str | None = None) -> DataFrame:
     """Clean one whole source once, into a fresh folder (or ``output_dir``).
 
-    The error rows are delivered there as ``errors.csv``; the valid, distinct
-    rows are returned.
+    The error rows are delivered there as CSV parts in ``errors.csv``; the valid,
+    distinct rows are returned.
     """
     folder = output_dir or fresh_folder(spark, f"clean_validate_{source}")
     annotated_source(spark, tables_dir, source).write.parquet(f"{folder}/checked")
     checked = spark.read.parquet(f"{folder}/checked")
-    write_csv_file(error_rows(checked), f"{folder}/errors.csv")
+    write_error_csv(error_rows(checked), f"{folder}/errors.csv")
     return distinct_valid_rows(checked)
 
 
 def clean_validate_employees_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid, distinct, cleaned and enriched employees rows; errors go to a CSV file."""
+    """Valid, distinct, cleaned and enriched employees rows; errors go to CSV files."""
     return clean_validate_job(spark, tables_dir, "employees")
 
 
 def clean_validate_plans_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid, distinct, cleaned plans rows; errors go to a CSV file."""
+    """Valid, distinct, cleaned plans rows; errors go to CSV files."""
     return clean_validate_job(spark, tables_dir, "plans")
 
 
 def clean_validate_claims_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid, distinct, cleaned claims rows; errors go to a CSV file."""
+    """Valid, distinct, cleaned claims rows; errors go to CSV files."""
     return clean_validate_job(spark, tables_dir, "claims")
 
 
@@ -75,9 +75,9 @@ def failed_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_errors_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every failed rule to one CSV file, ``errors.csv``, and return its rows."""
+    """Write every failed rule as CSV parts into ``errors.csv``, and return its rows."""
     path = f"{output_dir or fresh_folder(spark, 'validation_errors')}/errors.csv"
-    write_csv_file(failed_rules(spark, tables_dir), path)
+    write_error_csv(failed_rules(spark, tables_dir), path)
     return read_feed_csv(spark, path, ERROR_SCHEMA, multi_line=False)
 
 

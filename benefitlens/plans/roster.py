@@ -31,7 +31,7 @@ def roster_explicit_first_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def roster_approx_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The roster report with HyperLogLog++ distinct email counts."""
+    """The roster report with approximate distinct email counts."""
     t = TableFolder(spark, tables_dir)
     return reconcile.roster_reconciliation(t.feed("employees"), t.table("companies"),
                                            t.table("expected_roster"), approximate=True)

@@ -37,10 +37,6 @@ CLAIMS_SCHEMA = T.StructType([
 FEED_SCHEMAS = {"employees": EMPLOYEES_SCHEMA, "plans": PLANS_SCHEMA, "claims": CLAIMS_SCHEMA}
 SOURCES = ("employees", "plans", "claims")
 
-# Above this many input files the per-file offset table is left to the
-# optimizer instead of being broadcast.
-_MAX_BROADCAST_FILES = 200_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder holding one Parquet table per name."""
@@ -84,9 +80,8 @@ def with_positions(raw: DataFrame, columns: list | None = None) -> DataFrame:
     before = Window.orderBy("__file__").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
         "__file__", F.coalesce(F.sum("__rows__").over(before), F.lit(0)).alias("__offset__"))
-    if len(files) <= _MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return (located.join(offsets, "__file__")
+    # The driver has listed all files already, so one row a file fits everywhere.
+    return (located.join(F.broadcast(offsets), "__file__")
             .withColumn(POSITION, F.col("__offset__") + F.col("__row_index__"))
             .drop("__file__", "__row_index__", "__offset__"))
 

@@ -5,6 +5,7 @@ the reports, event columns, and the approximate roster against the exact one."""
 from __future__ import annotations
 
 import csv
+import glob
 import os
 
 import pytest
@@ -17,12 +18,12 @@ from benefitlens.sources.csv import write_csv_file
 from tests.test_graph import _union_find
 
 
-def test_identity_clusters_match_union_find(spark, sf001):
+def test_identity_clusters_match_union_find(spark, sf01):
     got = {(r.kind, r.node): (r.cluster_id, r.cluster_size) for r in
-           lookups.company_identity_clusters_table(spark, sf001).collect()}
-    lookup = spark.read.parquet(os.path.join(sf001, "domain_lookup.parquet")).select(
+           lookups.company_identity_clusters_table(spark, sf01).collect()}
+    lookup = spark.read.parquet(os.path.join(sf01, "domain_lookup.parquet")).select(
         F.lower(strip_whitespace("domain")).alias("d"), normalize_ein("company_ein").alias("e"))
-    companies = spark.read.parquet(os.path.join(sf001, "companies.parquet")).select(
+    companies = spark.read.parquet(os.path.join(sf01, "companies.parquet")).select(
         F.lower("domain").alias("d"), normalize_ein("company_ein").alias("e"))
     edges = [(("domain", r.d), ("ein", r.e)) for r in lookup.unionByName(companies).collect()
              if r.d is not None and r.e is not None]
@@ -36,7 +37,9 @@ def test_identity_clusters_match_union_find(spark, sf001):
         name = min(text for kind, text in nodes if kind == "ein")
         for node in nodes:
             expected[node] = (name, len(nodes))
-    assert got == expected
+    listed = {r.d for r in lookup.unionByName(companies).collect() if r.d is not None}
+    expected |= {("domain", d): (None, 1) for d in listed if ("domain", d) not in expected}
+    assert got == expected and any(name is None for name, _ in got.values())
 
 
 def test_report_export_writes_one_csv_file_per_report(spark, sf001, scratch):
@@ -57,10 +60,11 @@ def test_error_rows_are_delivered_beside_valid_ones(spark, sf001, scratch):
         folder = os.path.join(scratch, source)
         valid = quality.clean_validate_job(spark, sf001, source, folder)
         assert valid.count() > 0
-        with open(os.path.join(folder, "errors.csv"), newline="") as f:
-            header, *rows = csv.reader(f)
-        assert header == ["row_id", "field", "error_reason", "source"]
-        found += map(tuple, rows)
+        for part in glob.glob(os.path.join(folder, "errors.csv", "part-*.csv")):
+            with open(part, newline="") as f:
+                header, *rows = csv.reader(f)
+            assert header == ["row_id", "field", "error_reason", "source"]
+            found += map(tuple, rows)
     assert sorted(found) == expected
     assert sorted(map(tuple, quality.validation_errors_table(spark, sf001).collect())) == expected
 

@@ -10,9 +10,9 @@ from benefitlens.operators.joins import left_join_spreading_nulls
 
 def test_same_rows_as_a_plain_left_join_and_copies_spread(spark):
     left = spark.createDataFrame(
-        [("a.example", 1)] * 3 + [(None, 2)] * 2000 + [("b.example", 3), ("zz.example", 4)],
+        [("a.example", 1)] * 3 + [(None, 2)] * 2000 + [("b.example", 3), ("zz.example", 4), ("\u00007", 5)],
         "domain string, v int").repartition(4)
-    right = spark.createDataFrame([("a.example", "A"), ("b.example", "B"), ("b.example", "B2")],
+    right = spark.createDataFrame([("a.example", "A"), ("b.example", "B"), ("b.example", "B2"), ("\u00007", "C"), ("7", "D")],
                                   "d string, name string")
     plain = left.join(right, left["domain"] == right["d"], "left")
     # Force a shuffled join and keep its partitions apart.

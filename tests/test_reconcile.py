@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from benefitlens.operators import reconcile
 
 EMP = "person_id long, full_name string, title string, email string, company_ein string, start_date string, notes string"
@@ -66,3 +68,17 @@ def test_approximate_counts_stay_close(spark):
                                              approximate=True).collect()[0]
     assert exact.observed == 3000
     assert abs(approx.observed - exact.observed) <= max(1, 0.02 * exact.observed)
+
+
+def test_headcount_of_companies_that_nobody_expected(spark):
+    rows = reconcile.resolve_company(reconcile.roster_rows(_employees(spark)), _companies(spark))
+    found = reconcile.unexpected_companies(reconcile.observed_headcount(rows), _expected(spark, [("11-1111111", 2)]), _companies(spark))
+    assert {(r.company_ein, r.observed) for r in found.collect()} == {("22-2222222", 1), ("222222222", 1)}
+
+
+def test_trend_counts_each_person_once_from_their_first_month(spark):
+    month = lambda m: dt.date(2024, m, 1)
+    rows = [("E1", "a", month(1)), ("E1", "b", month(1)), ("E1", "a", month(3)), ("E1", "c", month(3)), ("E2", "a", month(3))]
+    trend = reconcile.roster_trend(spark.createDataFrame(rows, "company_ein string, email_norm string, start_month date"))
+    assert sorted(tuple(r) for r in trend.collect()) == [
+        ("E1", month(1), 2, 2), ("E1", month(3), 1, 3), ("E2", month(3), 1, 1)]
