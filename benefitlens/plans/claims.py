@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from benefitlens.functions.time import midnight_utc, utc_date
 from benefitlens.operators import timeseries
+from benefitlens.operators.benchmark import compare_costs
 from benefitlens.operators.claim_matching import match_claims
 from benefitlens.operators.incremental import mark_literal
 from benefitlens.operators.quality import dedupe_with_counts, distinct_valid_rows
 from benefitlens.operators.reserving import estimate_incurred
 from benefitlens.plans.quality import annotated_source
+from benefitlens.plans.roster import distinct_headcount_table
 from benefitlens.sources.state import marks_from_table
 from benefitlens.sources.tables import TableFolder
 
@@ -118,3 +120,15 @@ VALUATION = dt.date(2024, 12, 31)
 def incurred_claims_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expected final cost of every company's service months at the end of 2024."""
     return estimate_incurred(distinct_valid_rows(annotated_source(spark, tables_dir, "claims")), VALUATION)
+
+
+def industry_cost_benchmark_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every company's yearly claim cost per employee beside the others of its industry."""
+    t = TableFolder(spark, tables_dir)
+    industries = t.table("domain_attributes").where("industry IS NOT NULL").select("domain", "industry")
+    members = (t.table("companies").join(industries, "domain").join(distinct_headcount_table(spark, tables_dir), "company_ein")
+               .select("company_ein", "company_name", "industry", F.col("observed").alias("headcount")))
+    yearly = (distinct_valid_rows(annotated_source(spark, tables_dir, "claims"))
+              .where("service_date IS NOT NULL AND amount IS NOT NULL")
+              .groupBy("company_ein", F.year("service_date").cast("long").alias("service_year")).agg(F.sum("amount").alias("claim_cost")))
+    return compare_costs(members, yearly)
