@@ -129,6 +129,23 @@ def _index(counts: np.ndarray):
     return index
 
 
+def _with_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of entries sorted by entry and node, those that several nodes have, with the smallest one as hub."""
+    last, hub, alone = None, 0, False
+    for batch in batches:
+        entry, node = batch["entry"].to_numpy(), batch["node"].to_numpy()
+        if not len(entry):
+            continue
+        opens = np.append(entry[0] != last, entry[1:] != entry[:-1])
+        at = np.maximum.accumulate(np.where(opens, np.arange(len(entry)), -1))
+        hubs = np.where(at < 0, hub, node[at])
+        second = ~opens & np.append(alone if not opens[0] else False, opens[:-1])
+        yield pa.RecordBatch.from_pydict({
+            "entry": np.append(entry[~opens], entry[second]), "node": np.append(node[~opens], hubs[second]),
+            "hub": np.append(hubs[~opens], hubs[second])})
+        last, hub, alone = entry[-1], hubs[-1], bool(opens[-1])
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
@@ -155,20 +172,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = materialize(texts.mapInArrow(
         _index(counts), "doc_id long, n_shingles long, key binary, unseen long, entries array<long>"), "shingle sets")
 
-    nodes = materialize(sets.where("key IS NOT NULL AND doc_id IS NOT NULL").groupBy("key")
-                        .agg(F.min("doc_id").alias("node")), "distinct sets")
-    entries = (sets.join(nodes, (sets["key"] == nodes["key"]) & (sets["doc_id"] == nodes["node"]))
-               .select("node", F.col("n_shingles").alias("n"), "unseen", F.explode("entries").alias("entry")).distinct())
-    hubs = entries.groupBy("entry").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    shared = materialize(entries.join(hubs.drop("last"), "entry"), "shared entries")
+    named = sets.where("key IS NOT NULL AND doc_id IS NOT NULL").groupBy("key")
+    nodes = materialize(named.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("unseen").alias("unseen")),
+                        "distinct sets")
+    entries = named.agg(F.min("doc_id").alias("node"), F.first("entries").alias("entries")).select(
+        F.explode("entries").alias("entry"), "node")
+    shared = materialize(entries.repartition("entry").sortWithinPartitions("entry", "node")
+                         .mapInArrow(_with_company, "entry long, node long, hub long"), "shared entries")
 
     nearest = (shared.where("node > hub").groupBy("node", "hub").count().groupBy("node")
                .agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub")))
     links = _verify(nearest.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts, "first links").distinct()
-    first = connected_components(links, "a", "b")
+    first = connected_components(links, "a", "b").withColumnRenamed("node", "member")
 
-    placed = (shared.join(first.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left")
-              .select("entry", "node", "n", "unseen", F.coalesce("component", "node").alias("component")))
+    known = (nodes.join(first, F.col("node") == F.col("member"), "left")
+             .select("node", "n", "unseen", F.coalesce("component", "node").alias("component")))
+    placed = shared.select("entry", "node").join(known, "node")
     mixed = (placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("entry"))
     placed = materialize(placed.join(mixed, "entry"), "entries between classes")
@@ -178,7 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                     & (F.col("x.component") != F.col("y.component"))
                     & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")))
              .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-             .agg(F.count("*").alias("entries"), F.first(needed).alias("needed"))
+             .agg(F.count("*").alias("entries"), F.min(needed).alias("needed"))
              .where("entries >= needed - 1e-6").select("a", "b"))
     links = links.union(_verify(pairs, texts, "further links").distinct())
     classes = connected_components(links, "a", "b").withColumnRenamed("node", "member")
