@@ -7,8 +7,10 @@ of the path, so that headings and short paragraphs share in their neighbours'
 weight. From the root, the search follows the child that holds at least
 ``SHARE`` of the weight, down to an article or main element, which is kept whole.
 On pages without one, branches beside the way down stay if they hold a heading or
-running text. Paths that are mostly links are dropped. Elements whose tag, role, class or id
-names them as furniture (menus, footers, adverts, forms, comments) never count.
+running text, and paths that are mostly links are dropped. Elements whose tag, role, class
+or id names them as furniture (menus, footers, adverts, forms, comments) do not count,
+unless they hold the article: a page's largest article with more text than all that
+is not furniture.
 
 Null and empty pages have empty text. Pages are independent of each other, so
 repeated rows and further columns change nothing. Markup may be broken or cut off.
@@ -29,10 +31,16 @@ MOST_LINKED = 0.7
 _TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"""
                      r"""|<[!?][^>]*>?|<(/?)([a-zA-Z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>?|[^<]+|<""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header"
-    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|search|share|sharing"
-    r"|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+_WORD_ENDS = re.compile(r"[_-]+|(?<=[a-z])(?=[A-Z])")
+_FURNITURE = set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "search share sharing sidebar social sponsored subscribe toolbar widget".split())
+_HEADERS = {"header", "masthead"}       # an article may have its own
+# Words after the one that tells what an element is for, and words before a mere state.
+_CONTAINERS = set("area articles bar block bottom box button buttons container content form inner items left links list panel "
+                  "posts right section signup slot stories top unit wrap wrapper".split())
+_STATES = {"has", "is", "no", "with", "without"}
 _FURNITURE_TAGS = {"nav", "footer", "aside", "form", "head", "button", "select", "dialog", "menu"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _BLOCKS = {"html", "body", "address", "article", "blockquote", "caption", "center", "dd", "details", "div", "dl", "dt",
@@ -47,17 +55,50 @@ _CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"
 _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 
-def _blocks(page: str) -> Iterator[tuple[tuple, str, int]]:
+def names_furniture(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that its element is furniture: ``share-buttons``
+    and ``main-nav`` do, ``with-sidebar`` and ``search-results`` do not."""
+    words = [w.lower() for w in _WORD_ENDS.split(name) if w]
+    while len(words) > 1 and words[-1] in _CONTAINERS:
+        words.pop()
+    return bool(words) and words[0] not in _STATES and words[-1] in _FURNITURE and not (in_article and words[-1] in _HEADERS)
+
+
+class _Element:
+    __slots__ = ("tag", "number", "furniture")
+
+    def __init__(self, tag: str, number: int, furniture: bool):
+        self.tag, self.number, self.furniture = tag, number, furniture
+
+
+def _blocks(page: str) -> list[tuple[tuple, str, int]]:
     """The page's text blocks outside furniture: tag path, text, characters in links."""
-    stack: list[tuple[str, int, bool]] = []             # element, number, furniture
+    found = list(_all_blocks(page))
+    plain = sum(len(text) - linked for path, text, linked in found if not any(e.furniture for e in path))
+    articles: dict[_Element, int] = defaultdict(int)
+    for path, text, linked in found:
+        for element in path:
+            if element.tag in _MARKED:
+                articles[element] += len(text) - linked
+    largest = max(articles, key=articles.__getitem__, default=None)
+    if largest is not None and articles[largest] > plain:
+        around = next(path[:path.index(largest) + 1] for path, _, _ in found if largest in path)
+        for element in around:
+            element.furniture = False
+    return [(tuple((e.tag, e.number) for e in path), text, linked) for path, text, linked in found
+            if not any(e.furniture for e in path)]
+
+
+def _all_blocks(page: str) -> Iterator[tuple[tuple[_Element, ...], str, int]]:
+    stack: list[_Element] = []
     parts, linked, in_link, number = [], 0, False, 0
 
     def block():
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
-        found = (tuple(e[:2] for e in stack), text, min(linked, len(text)))
+        found = (tuple(stack), text, min(linked, len(text)))
         parts, linked = [], 0
-        return found if text and not (stack and stack[-1][2]) else None
+        return found if text else None
 
     for token in _TOKENS.finditer(page):
         tag = (token[3] or "").lower()
@@ -73,19 +114,19 @@ def _blocks(page: str) -> Iterator[tuple[tuple, str, int]]:
             if found := block():
                 yield found
             if token[2]:
-                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+                at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None)
                 if at is not None:
                     del stack[at:]
             elif tag not in _VOID:
                 ends = _CLOSES_ITSELF.get(tag, ())
-                while stack and (stack[-1][0] == "p" or stack[-1][0] in ends):
+                while stack and (stack[-1].tag == "p" or stack[-1].tag in ends):
                     stack.pop()
                 number += 1
-                names = " ".join(n.strip("\"'") for n in _NAMES.findall(token[4] or ""))
-                inside_article = any(e[0] == "article" for e in stack)
-                furniture = (tag in _FURNITURE_TAGS or tag == "header" and not inside_article
-                             or tag not in ("html", "body", "main") and bool(_FURNITURE.search(names)))
-                stack.append((tag, number if tag in _SECTIONS else 0, furniture or bool(stack and stack[-1][2])))
+                names = " ".join(n.strip("\"'") for n in _NAMES.findall(token[4] or "")).split()
+                in_article = any(e.tag == "article" for e in stack)
+                furniture = (tag in _FURNITURE_TAGS or tag == "header" and not in_article
+                             or tag not in ("html", "body", "main", "article") and any(names_furniture(n, in_article) for n in names))
+                stack.append(_Element(tag, number if tag in _SECTIONS else 0, furniture))
     if found := block():
         yield found
 
@@ -122,8 +163,9 @@ def main_text(page: str | None) -> str:
             kept.clear()
             break
     kept.add(top)
+    whole = bool(top) and top[-1][0] in _MARKED
     return "\n\n".join(text for path, text, _ in blocks if any(path[:depth] in kept for depth in range(len(path) + 1))
-                       and size[path][1] <= MOST_LINKED * size[path][0])
+                       and (whole or size[path][1] <= MOST_LINKED * size[path][0]))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -40,6 +40,7 @@ KEPT_OF_LARGE = 0.999                   # so that every first word has some weig
 END, START = np.uint64(1), np.uint64(2)
 _NO_ID = np.iinfo(np.int64).min         # stands for null
 _DOCS_AT_ONCE = 256
+_DOCS_DEALT = 2048
 _DOC, _UNSEEN, _FIRST, _COUNTS = range(4)
 _TABLES = "kind int, id long, first long, " + ", ".join(f"x{i} double" for i in range(7))
 
@@ -88,11 +89,8 @@ def _from_six_bytes(data: bytes) -> np.ndarray:
 
 def _deal(hot: np.ndarray, groups: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = list(_tokens([batch]))
-            if not blocks:
-                continue
-            words, before, docs, learnt = (np.concatenate(x) for x in zip(*blocks))
+        for part in (b.slice(first, _DOCS_DEALT) for b in batches for first in range(0, b.num_rows, _DOCS_DEALT)):
+            words, before, docs, learnt = (np.concatenate(x) for x in zip(*_tokens([part])))
             group = (np.where(np.isin(words, hot), words * np.uint64(31) + before, words)
                      % np.uint64(groups)).astype(np.int32)
             order = np.argsort(group, kind="stable")

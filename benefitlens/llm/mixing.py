@@ -100,8 +100,8 @@ def _of_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataF
 
 
 def mix(docs: DataFrame, size: Column, source: Column, identity: Column, weights: Column,
-        most: int = MOST_COPIES) -> DataFrame:
-    """``docs`` with a struct ``mix``: size, source_size, target and copies of every row.
+        most: int = MOST_COPIES, into: str = "mix") -> DataFrame:
+    """``docs`` with a struct (``mix``): size, source_size, target and copies of every row.
 
     ``identity`` is what the random numbers are drawn from.
     """
@@ -118,6 +118,6 @@ def mix(docs: DataFrame, size: Column, source: Column, identity: Column, weights
     more = F.when(F.col("p.odds") > 0, F.when(F.col("p.cut").isNull(), F.col(own) > 0).otherwise(
         (rank <= F.col("p.cut")) | F.coalesce(rank == F.col("p.filler"), F.lit(False)))).otherwise(F.lit(False))
     return drawn.join(plan, F.col(group).eqNullSafe(F.col("p.of"))).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c != "mix"], F.struct(
+        *[F.col(f"`{c}`") for c in docs.columns if c != into], F.struct(
             F.col(own).alias("size"), F.col("p.source_size").alias("source_size"), F.col("p.target").alias("target"),
-            (F.col("p.whole") + more.cast("long")).alias("copies")).alias("mix"))
+            (F.col("p.whole") + more.cast("long")).alias("copies")).alias(into))

@@ -14,8 +14,10 @@ documents, which has a fixed size.
 
 Texts with equal sets are one node. A group of near copies would give a
 quadratic number of pairs, so each text is first compared with the text it shares
-most entries with among the smallest ids; afterwards only pairs from different
-classes are left to compare. Each comparison is made on the whole texts.
+most entries with among the smallest ids, and then with the one it shares most with
+in another class. Only pairs that are still in different classes are left to compare.
+Pairs that share too few entries to be similar are never compared; the others are
+compared on the whole texts.
 
 Null and empty texts have no shingles and link with nothing. Rows with the same
 ``doc_id`` count as one document; null ids are left out of classes.
@@ -52,9 +54,8 @@ def shingles(words: list[bytes]) -> np.ndarray:
 
 def _text_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The shingle sets of many texts; short texts are hashed together."""
-    waiting = [split_words(t.as_py(), lower=True) for t in texts]
-    for first in range(0, len(waiting), 200):
-        some = waiting[first:first + 200]
+    for first in range(0, len(texts), 200):
+        some = [split_words(t.as_py(), lower=True) for t in texts[first:first + 200]]
         if sum(map(len, some)) > 1 << 18:
             yield from map(shingles, some)
             continue
@@ -160,7 +161,24 @@ def _verify(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     return materialize(pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
-                       .mapInArrow(_linked, "a long, b long"), name)
+                       .mapInArrow(_linked, "a long, b long"), name, rows_per_batch=1000)
+
+
+def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that share enough ``entries`` to be similar, given their sets' sizes."""
+    side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("unseen").alias(f"unseen_{name}"))
+    needed = 3 * (F.col("n_a") + F.col("n_b")) / 7 - F.greatest("unseen_a", "unseen_b")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where((4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")) & (F.col("entries") >= needed - 1e-6))
+            .select("a", "b", "entries"))
+
+
+def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose two nodes the links leave in different classes."""
+    classes = connected_components(links, "a", "b")
+    side = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"class_{name}"))
+    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
+            .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select(*pairs.columns))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -180,9 +198,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = materialize(entries.repartition("entry").sortWithinPartitions("entry", "node")
                          .mapInArrow(_with_company, "entry long, node long, hub long"), "shared entries")
 
-    nearest = (shared.where("node > hub").groupBy("node", "hub").count().groupBy("node")
-               .agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("hub")))
-    links = _verify(nearest.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts, "first links").distinct()
+    to_hub = shared.where("node > hub").groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("entries"))
+    nearest = _promising(to_hub, nodes).groupBy("b").agg(F.max_by("a", F.struct("entries", -F.col("a"))).alias("a"))
+    links = _verify(nearest.select("a", "b"), texts, "first links").distinct()
     first = connected_components(links, "a", "b").withColumnRenamed("node", "member")
 
     known = (nodes.join(first, F.col("node") == F.col("member"), "left")
@@ -192,14 +210,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .where("low < high").select("entry"))
     placed = materialize(placed.join(mixed, "entry"), "entries between classes")
     x, y = placed.alias("x"), placed.alias("y")
-    needed = (3 * (F.col("x.n") + F.col("y.n")) / 7 - F.greatest("x.unseen", "y.unseen"))
     pairs = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.node") < F.col("y.node"))
                     & (F.col("x.component") != F.col("y.component"))
                     & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")))
              .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-             .agg(F.count("*").alias("entries"), F.min(needed).alias("needed"))
-             .where("entries >= needed - 1e-6").select("a", "b"))
-    links = links.union(_verify(pairs, texts, "further links").distinct())
+             .agg(F.count("*").alias("entries")))
+    pairs = materialize(_promising(pairs, nodes), "pairs between classes")
+    ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "entries"))
+    nearest = ends.groupBy("a").agg(F.max_by("b", F.struct("entries", -F.col("b"))).alias("b"))
+    nearest = nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = links.union(_verify(nearest, texts, "links between classes").distinct())
+    links = links.union(_verify(_apart(pairs, links).join(nearest, ["a", "b"], "left_anti"), texts, "further links").distinct())
     classes = connected_components(links, "a", "b").withColumnRenamed("node", "member")
     reached = (nodes.join(classes, F.col("node") == F.col("member"), "left")
                .select(F.col("key").alias("set_key"), F.coalesce("component", "node").alias("smallest")))

@@ -6,9 +6,11 @@ that holds it; in every other document it is a repeat. Overlapping repeats of a
 document merge into maximal intervals of words, which are removed.
 
 Windows travel packed: one row carries the hashes that one block of texts has
-for one group, about ten bytes a window, and a group is a fixed small share of
-all windows, however often a passage repeats. A pair of different windows has
-the same hash with odds of about 2**-64.
+for one group, about ten bytes a window. Repeats go back packed too, one row for a
+group and a section of the documents, and are then sorted out by document. There
+are as many groups and sections as the texts have stretches of ``GROUP_BYTES``, so
+a task's share does not grow with the corpus. A pair of different windows has the
+same hash with odds of about 2**-64.
 
 Null and empty texts have no words. Rows with the same ``doc_id`` count as one
 document: they lose the same words to smaller ids and none to each other. Null
@@ -25,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benefitlens.llm.common import materialize
-from benefitlens.llm.wordhash import HashedWords, split_words, word_blocks
+from benefitlens.llm.wordhash import HashedWords, mix, split_words, word_blocks
 
 WIDTH = 13
+GROUP_BYTES = 1 << 24
 _LAST_ID = np.iinfo(np.int64).max       # stands for null
 _RESULT = ("doc_id long, n_words long, n_removed long, "
            "removed array<struct<start: long, end: long>>, kept_text string")
@@ -74,8 +77,34 @@ def _grouped_windows(width: int, groups: int):
     return windows
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """The windows of one group that a smaller id holds too, by document."""
+def _section(owners: np.ndarray, sections: int) -> np.ndarray:
+    return (mix(owners.astype(np.uint64)) % np.uint64(sections)).astype(np.int64)
+
+
+def _repeats(sections: int):
+    def repeats(table: pa.Table) -> pa.Table:
+        """The windows of one group that a smaller id holds too, by section of documents."""
+        hashes, owners = _repeated(table)
+        section = _section(owners, sections)
+        order = np.argsort(section, kind="stable")
+        section, hashes, owners = section[order], hashes[order], owners[order]
+        cuts = np.append(np.flatnonzero(np.diff(section, prepend=-1)), len(section))
+        return pa.table({"section": pa.array(section[cuts[:-1]]), "owners": _binary(owners, cuts), "hashes": _binary(hashes, cuts)})
+    return repeats
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """One section's repeats as one row a document."""
+    owners, hashes = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
+                      for name, kind in (("owners", "<i8"), ("hashes", "<u8")))
+    order = np.argsort(owners, kind="stable")
+    owners, hashes = owners[order], hashes[order]
+    cuts = np.append(np.flatnonzero(np.diff(owners, prepend=~owners[:1])), len(owners))
+    return pa.table({"owner": pa.array(owners[cuts[:-1]]), "repeats": _binary(hashes, cuts)})
+
+
+def _repeated(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and documents of the windows that a smaller id holds too."""
     hashes = np.concatenate([np.frombuffer(h.as_buffer(), "<u8") for h in table["hashes"]])
     owners = np.concatenate([
         np.frombuffer(o.as_buffer(), f"<u{8 * len(o.as_buffer()) // len(h.as_buffer())}").astype(np.int64) + first
@@ -85,21 +114,16 @@ def _repeats(table: pa.Table) -> pa.Table:
     starts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
     smallest = np.repeat(np.minimum.reduceat(owners, starts), np.diff(np.append(starts, len(hashes))))
     again = owners > smallest
-    hashes, owners = hashes[again], owners[again]
-    order = np.argsort(owners, kind="stable")
-    hashes, owners = hashes[order], owners[order]
-    cuts = np.append(np.flatnonzero(np.diff(owners, prepend=~owners[:1])), len(owners))
-    return pa.table({"owner": pa.array(owners[cuts[:-1]]), "hashes": _binary(hashes, cuts)})
+    return hashes[again], owners[again]
 
 
 def _remove(width: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {"doc_id": batch["doc_id"], "n_words": [], "n_removed": [], "removed": [], "kept_text": []}
-            for text, parts in zip(batch["text"], batch["repeats"]):
+            for text, repeats in zip(batch["text"], batch["repeats"]):
                 words = (text.as_py() or "").encode().split()
-                found = [np.frombuffer(p, "<u8") for p in parts.as_py() or ()]
-                spans = _intervals(text.as_py(), np.concatenate(found), width) if found else []
+                spans = _intervals(text.as_py(), np.frombuffer(repeats.as_buffer(), "<u8"), width) if repeats.is_valid else []
                 kept, at = [], 0
                 for start, end in spans:
                     kept += words[at:start]
@@ -133,11 +157,12 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed``, the ``removed`` word intervals and the
     ``kept_text`` (kept words joined by single spaces) of every row of ``docs``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    groups = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // GROUP_BYTES)
     windows = texts.mapInArrow(_grouped_windows(width, groups),
-                               "group int, first long, owners binary, hashes binary")
-    repeats = materialize(windows.groupBy("group").applyInArrow(_repeats, "owner long, hashes binary"),
-                          "repeated windows")
-    by_doc = repeats.groupBy("owner").agg(F.collect_list("hashes").alias("repeats"))
+                               "group int, first long, owners binary, hashes binary").repartition(groups, "group")
+    repeats = materialize(windows.groupBy("group").applyInArrow(
+        _repeats(size // GROUP_BYTES + 1), "section long, owners binary, hashes binary"), "repeated windows")
+    by_doc = repeats.groupBy("section").applyInArrow(_by_document, "owner long, repeats binary")
     return (texts.join(by_doc, F.coalesce("doc_id", F.lit(int(_LAST_ID))) == F.col("owner"), "left")
             .select("doc_id", "text", "repeats").mapInArrow(_remove(width), _RESULT))

@@ -19,11 +19,13 @@ kept, each as a document of its own, next to each other.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,7 +84,10 @@ class WordEncoder:
     """Encodes texts word by word and remembers the words' ids.
 
     Right for vocabularies that never join text across ASCII white space and
-    give white space itself no ids.
+    give white space itself no ids. Plain ASCII words are cut by the tokenizer's own
+    split pattern first, since many words share their parts; others are encoded whole,
+    as composing letters comes before folding their case. So are texts that may name a
+    special token, which has an id of its own.
     """
 
     def __init__(self, path: str):
@@ -93,32 +98,48 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = False
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[bytes, bytes] = {}
+        self._parts: dict[str, bytes] = {}
+        self._specials = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"] or {}
+        first = (steps.get("pretokenizers") or [steps])[0]
+        keeps_matches = first.get("type") == "Split" and first.get("invert") and first.get("behavior") == "Removed"
+        self._split = regex.compile(first["pattern"]["Regex"]).findall if keeps_matches else lambda word: [word]
         # A vocabulary in lower case gives both forms of a letter the same ids.
         normalizer = self.tokenizer.normalizer
         self._folds = normalizer is not None and normalizer.normalize_str("AZ") == "az"
 
     def __call__(self, text: str | None) -> bytes:
         """The text's ids as little-endian bytes."""
-        words = (text or "").encode().lower().split() if self._folds else (text or "").encode().split()
+        data = (text or "").encode()
+        if any(special in data.lower() for special in self._specials):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        words = data.split()
+        if self._folds:
+            words = [w.lower() if w.isascii() else w for w in words]
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
+            self._parts.clear()
         codes = list(map(self._known.get, words))
         if None in codes:
-            new = list({w: None for w, code in zip(words, codes) if code is None})
-            for first in range(0, len(new), _WORDS_PER_CALL):
-                self._learn([w.decode() for w in new[first:first + _WORDS_PER_CALL]])
+            new = {w: w.decode() for w, code in zip(words, codes) if code is None}
+            parts = {w: self._split(text) if text.isascii() and text.isprintable() else [text] for w, text in new.items()}
+            unknown = list({p: None for found in parts.values() for p in found if p not in self._parts})
+            for first in range(0, len(unknown), _WORDS_PER_CALL):
+                self._learn(unknown[first:first + _WORDS_PER_CALL])
+            for word, found in parts.items():
+                self._known[word] = b"".join(map(self._parts.__getitem__, found))
             codes = map(self._known.__getitem__, words)
         return b"".join(codes)
 
     def _learn(self, words: list[str]) -> None:
-        """Encode many words in one call, and tell their ids apart by where they start."""
+        """Encode many parts of words in one call, and tell their ids apart by where they start."""
         coded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         firsts = np.cumsum([0] + [len(w) + 1 for w in words])
         places = np.fromiter((start for start, _ in coded.offsets), np.int64, len(coded.offsets))
         cuts = np.searchsorted(places, firsts) * self.dtype.itemsize
         ids = np.array(coded.ids, self.dtype).tobytes()
         for word, a, b in zip(words, cuts.tolist(), cuts[1:].tolist()):
-            self._known[word.encode()] = ids[a:b]
+            self._parts[word] = ids[a:b]
 
 
 _encoders: dict[str, WordEncoder] = {}
