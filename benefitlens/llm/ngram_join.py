@@ -173,12 +173,22 @@ def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("a", "b", "entries"))
 
 
-def _apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs whose two nodes the links leave in different classes."""
-    classes = connected_components(links, "a", "b")
-    side = lambda name: classes.select(F.col("node").alias(name), F.col("component").alias(f"class_{name}"))
-    return (pairs.join(side("a"), "a", "left").join(side("b"), "b", "left")
-            .where(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select(*pairs.columns))
+def _between_classes(shared: DataFrame, nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """Pairs of nodes that the links leave in different classes and that share enough ``entries`` to be similar."""
+    classes = connected_components(links, "a", "b").withColumnRenamed("node", "member")
+    known = (nodes.join(classes, F.col("node") == F.col("member"), "left")
+             .select("node", "n", "unseen", F.coalesce("component", "node").alias("component")))
+    placed = shared.select("entry", "node").join(known, "node")
+    mixed = (placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("entry"))
+    placed = materialize(placed.join(mixed, "entry"), f"entries {name}")
+    x, y = placed.alias("x"), placed.alias("y")
+    needed = 3 * (F.col("x.n") + F.col("y.n")) / 7 - F.greatest("x.unseen", "y.unseen")
+    return (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.node") < F.col("y.node"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")))
+            .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+            .agg(F.count("*").alias("entries"), F.min(needed).alias("needed")).where("entries >= needed - 1e-6"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -199,28 +209,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                          .mapInArrow(_with_company, "entry long, node long, hub long"), "shared entries")
 
     to_hub = shared.where("node > hub").groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("entries"))
-    nearest = _promising(to_hub, nodes).groupBy("b").agg(F.max_by("a", F.struct("entries", -F.col("a"))).alias("a"))
-    links = _verify(nearest.select("a", "b"), texts, "first links").distinct()
-    first = connected_components(links, "a", "b").withColumnRenamed("node", "member")
+    nearest = to_hub.groupBy("b").agg(F.max(F.struct("entries", -F.col("a"), "a")).alias("top")).select("top.a", "b", "top.entries")
+    links = _verify(_promising(nearest, nodes).select("a", "b"), texts, "first links").distinct()
 
-    known = (nodes.join(first, F.col("node") == F.col("member"), "left")
-             .select("node", "n", "unseen", F.coalesce("component", "node").alias("component")))
-    placed = shared.select("entry", "node").join(known, "node")
-    mixed = (placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("entry"))
-    placed = materialize(placed.join(mixed, "entry"), "entries between classes")
-    x, y = placed.alias("x"), placed.alias("y")
-    pairs = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.node") < F.col("y.node"))
-                    & (F.col("x.component") != F.col("y.component"))
-                    & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")))
-             .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-             .agg(F.count("*").alias("entries")))
-    pairs = materialize(_promising(pairs, nodes), "pairs between classes")
-    ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "entries"))
-    nearest = ends.groupBy("a").agg(F.max_by("b", F.struct("entries", -F.col("b"))).alias("b"))
-    nearest = nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = _between_classes(shared, nodes, links, "between classes").select("a", "b", "entries")
+    ends = pairs.select("a", "b", "entries", F.explode(F.array("a", "b")).alias("node"))
+    nearest = ends.groupBy("node").agg(F.max(F.struct("entries", "a", "b")).alias("top")).select("top.a", "top.b").distinct()
     links = links.union(_verify(nearest, texts, "links between classes").distinct())
-    links = links.union(_verify(_apart(pairs, links).join(nearest, ["a", "b"], "left_anti"), texts, "further links").distinct())
+    pairs = _between_classes(shared, nodes, links, "still between classes").select("a", "b")
+    links = links.union(_verify(pairs, texts, "further links").distinct())
     classes = connected_components(links, "a", "b").withColumnRenamed("node", "member")
     reached = (nodes.join(classes, F.col("node") == F.col("member"), "left")
                .select(F.col("key").alias("set_key"), F.coalesce("component", "node").alias("smallest")))
