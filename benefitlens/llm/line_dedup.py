@@ -1,8 +1,9 @@
 """Removal of repeated runs of lines.
 
-Every two neighbouring lines are compared with all others by their SHA-256 digest.
-Two lines that stand earlier too, in a text with a smaller ``doc_id`` or further up
-in the same text, are removed, and so is every longer run, which is made of such pairs.
+Every two successive lines with words, with the blank lines between them, are compared
+with all others by their SHA-256 digest. A pair that stands earlier too, in a text with a
+smaller ``doc_id`` or further up in the same text, is removed, and so is every longer run,
+which is made of such pairs. Other blank lines stay, however often they are repeated.
 A pair that overlaps its own first place stays: three equal lines hold no run twice.
 
 Null and empty texts have no lines to lose. Rows that share ``doc_id`` and text count as
@@ -23,10 +24,15 @@ def text_lines(text: Column) -> Column:
 
 
 def line_pairs(text: Column) -> Column:
-    """One digest per line that has a next one, of both lines."""
-    return let(text_lines(text), lambda lines: F.transform(
-        F.slice(lines, 2, F.size(lines)),
-        lambda following, i: F.unhex(F.sha2(F.concat(F.get(lines, i), F.lit("\n"), following), 256))))
+    """For each line with words that another one follows: both places and one digest of all from one to the other."""
+    def pairs(lines: Column, worded: Column) -> Column:
+        return F.transform(F.slice(worded, 2, F.size(worded)), lambda upto, i: let(F.get(worded, i), lambda at: F.struct(
+            at.alias("at"), upto.alias("upto"),
+            F.unhex(F.sha2(F.array_join(F.slice(lines, at + 1, upto - at + 1), "\n"), 256)).alias("pair"))))
+
+    return let(text_lines(text), lambda lines: let(
+        F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(r"[^ \t-\r]")),
+        lambda worded: pairs(lines, worded)))
 
 
 def line_count(text: Column) -> Column:
@@ -38,16 +44,17 @@ def line_count(text: Column) -> Column:
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_lines``, ``n_removed`` lines and the ``kept_text`` of every row."""
     key = F.xxhash64("text").alias("text_hash")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at")
-    pairs = docs.select("doc_id", key, F.posexplode(line_pairs(F.col("text"))).alias("at", "pair"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "at", "upto")
+    pairs = docs.select("doc_id", key, F.inline(line_pairs(F.col("text"))))
     first = materialize(pairs.groupBy("pair").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                         .where("first < last").select("pair", "first"), "repeated lines")
     overlaps = (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-                & (F.col("at") == F.col("first.at") + 1))
+                & (F.col("at") == F.col("first.upto")))
     gone = (pairs.join(first, "pair").where((place > F.col("first")) & ~overlaps)
             .groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text"))
-            .agg(F.collect_set("at").alias("starts"))
-            .select("of", "of_text", F.array_union("starts", F.transform("starts", lambda at: at + 1)).alias("gone")))
+            .agg(F.collect_set(F.struct("at", "upto")).alias("runs"))
+            .select("of", "of_text", F.array_distinct(F.flatten(F.transform(
+                "runs", lambda run: F.sequence(run["at"], run["upto"])))).alias("gone")))
     own = docs.select("doc_id", "text", key).join(
         gone, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text")), "left")
     kept = let(text_lines(F.col("text")), lambda lines: F.array_join(F.transform(

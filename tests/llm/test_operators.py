@@ -208,17 +208,21 @@ def test_repeated_lines_equal_brute_force(spark):
     rows = [(1, "first\n" + run), (2, "moved\nby two\n" + run + "\nlast"), (3, None), (4, "one\ntwo"), (None, run),
             (2, "another text of this id\n" * 3), (5, run + "\n" + run), (5, run + "\n" + run), (6, ""), (7, "\n\n\n")]
     rows += [(8, "own 1\nshared a\nshared b\nown 2"), (9, "own 3\nshared a\nshared b\nown 4\none\ntwo"), (10, "a\na\na"),
-             (11, "shared a\nb")]
+             (11, "shared a\nb"), (12, "c\n\n\nd"), (13, "e\n\n \n\nf\n\n\ng"), (14, "h\n\n\nshared a\n\nb\n"),
+             (15, "shared a\n\nb\n\n\nd")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     seen, expected = {}, set()
     for i, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0, r[1] != rows[1][1])):
         lines, gone = (text or "").split("\n"), set()
-        for at in range(len(lines) - 1):
-            place = seen.setdefault((lines[at], lines[at + 1]), (i, text, at))
-            if place not in ((i, text, at), (i, text, at - 1)):
-                gone |= {at, at + 1}
+        worded = [k for k, x in enumerate(lines) if x.strip()]
+        for at, upto in zip(worded, worded[1:]):
+            place = seen.setdefault(tuple(lines[at:upto + 1]), (i, text, at, upto))
+            if place[:2] != (i, text) or place[2] != at and place[3] != at:
+                gone |= set(range(at, upto + 1))
         expected.add((i, len(lines) if text else 0, len(gone), "\n".join(x for k, x in enumerate(lines) if k not in gone)))
     got = [tuple(r) for r in line_dedup.remove_repeated_lines(docs).collect()]
     assert set(got) == expected and len(got) == len(rows)
     assert next(r for r in got if r[0] == 1)[2] == 0 and sum(r[2] for r in got) > 100
     assert {r[0]: r[3] for r in got if r[0] in (9, 10)} == {9: "own 3\nown 4", 10: "a\na\na"}
+    assert {r[0]: r[3] for r in got if r[0] in (7, 12, 13, 15)} == {
+        7: "\n\n\n", 12: "c\n\n\nd", 13: rows[-3][1], 15: "\n\nd"}
