@@ -16,8 +16,10 @@ Texts with equal sets are one node. A group of near copies would give a
 quadratic number of pairs, so each text is first compared with the text it shares
 most entries with among the smallest ids, and then with the one it shares most with
 in another class. Only pairs that are still in different classes are left to compare.
-Pairs that share too few entries to be similar are never compared; the others are
-compared on the whole texts.
+Pairs that share too few entries to be similar are never compared, nor are those whose
+signatures differ too much: a signature holds the parity of the shingles that fall on each
+of its bits, so two sets differ in at least as many shingles as their signatures in bits.
+The others are compared on the whole texts.
 
 Null and empty texts have no shingles and link with nothing. Rows with the same
 ``doc_id`` count as one document; null ids are left out of classes.
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefitlens.llm.common import materialize
@@ -39,6 +41,7 @@ from benefitlens.operators.graph import connected_components
 WIDTH = 5
 SIMILAR = 75
 COUNTERS = 1 << 18
+SIGNATURE_BITS = 512
 _CHUNK = 1 << 12
 _SHIFT = np.uint64(64 - 18)
 
@@ -112,21 +115,29 @@ def index_entries(found: np.ndarray, counts: np.ndarray, frequent: float) -> tup
     return np.unique(np.concatenate(entries)), unseen
 
 
+def signature(found: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles falls on it; packed into longs."""
+    odd = np.bincount((found % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _index(counts: np.ndarray):
     frequent = 3 * counts.mean() + 20
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, unseen, entries = [], [], [], []
+            sizes, keys, unseen, signatures, entries = [], [], [], [], []
             for found in _text_sets(batch["text"]):
                 own, missed = index_entries(found, counts, frequent) if len(found) else (found, 0)
                 sizes.append(len(found))
                 keys.append(np.array([found.sum(), mix(found).sum()], np.uint64).tobytes() if len(found) else None)
                 unseen.append(missed)
+                signatures.append(signature(found))
                 entries.append(own.view(np.int64))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "key": pa.array(keys, pa.binary()),
-                "unseen": pa.array(unseen, pa.int64()), "entries": pa.array(entries, pa.list_(pa.int64()))})
+                "unseen": pa.array(unseen, pa.int64()), "signature": pa.array(signatures, pa.list_(pa.int64())),
+                "entries": pa.array(entries, pa.list_(pa.int64()))})
     return index
 
 
@@ -164,12 +175,24 @@ def _verify(pairs: DataFrame, texts: DataFrame, name: str) -> DataFrame:
                        .mapInArrow(_linked, "a long, b long"), name, rows_per_batch=1000)
 
 
+def _close(x: str, y: str) -> Column:
+    """Whether sizes and signatures of two nodes allow them to be similar."""
+    n_x, n_y = F.col(f"{x}.n"), F.col(f"{y}.n")
+    differing = sum(F.bit_count(F.col(f"{x}.signature")[i].bitwiseXOR(F.col(f"{y}.signature")[i]))
+                    for i in range(SIGNATURE_BITS // 64))
+    # Similar sets differ in at most a seventh of their summed sizes.
+    return (4 * F.least(n_x, n_y) >= 3 * F.greatest(n_x, n_y)) & (7 * differing <= n_x + n_y)
+
+
+def _needed(x: str, y: str) -> Column:
+    """How many entries two similar nodes share at least."""
+    return 3 * (F.col(f"{x}.n") + F.col(f"{y}.n")) / 7 - F.greatest(f"{x}.unseen", f"{y}.unseen") - 1e-6
+
+
 def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` that share enough ``entries`` to be similar, given their sets' sizes."""
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("unseen").alias(f"unseen_{name}"))
-    needed = 3 * (F.col("n_a") + F.col("n_b")) / 7 - F.greatest("unseen_a", "unseen_b")
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where((4 * F.least("n_a", "n_b") >= 3 * F.greatest("n_a", "n_b")) & (F.col("entries") >= needed - 1e-6))
+    """The pairs ``a, b`` that share enough ``entries`` to be similar."""
+    return (pairs.join(nodes.alias("x"), F.col("a") == F.col("x.node"))
+            .join(nodes.alias("y"), (F.col("b") == F.col("y.node")) & _close("x", "y") & (F.col("entries") >= _needed("x", "y")))
             .select("a", "b", "entries"))
 
 
@@ -177,18 +200,17 @@ def _between_classes(shared: DataFrame, nodes: DataFrame, links: DataFrame, name
     """Pairs of nodes that the links leave in different classes and that share enough ``entries`` to be similar."""
     classes = connected_components(links, "a", "b").withColumnRenamed("node", "member")
     known = (nodes.join(classes, F.col("node") == F.col("member"), "left")
-             .select("node", "n", "unseen", F.coalesce("component", "node").alias("component")))
+             .select("node", "n", "unseen", "signature", F.coalesce("component", "node").alias("component")))
     placed = shared.select("entry", "node").join(known, "node")
     mixed = (placed.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("entry"))
     placed = materialize(placed.join(mixed, "entry"), f"entries {name}")
     x, y = placed.alias("x"), placed.alias("y")
-    needed = 3 * (F.col("x.n") + F.col("y.n")) / 7 - F.greatest("x.unseen", "y.unseen")
     return (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.node") < F.col("y.node"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & (4 * F.least("x.n", "y.n") >= 3 * F.greatest("x.n", "y.n")))
+                   & (F.col("x.component") != F.col("y.component")) & _close("x", "y"))
             .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-            .agg(F.count("*").alias("entries"), F.min(needed).alias("needed")).where("entries >= needed - 1e-6"))
+            .agg(F.count("*").alias("entries"), F.min(_needed("x", "y")).alias("needed"))
+            .where("entries >= needed"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -198,11 +220,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _add, "chunk int, counts binary").orderBy("chunk").collect()        # COUNTERS numbers
     counts = np.concatenate([np.frombuffer(row["counts"], np.int64) for row in table]) if table else np.zeros(COUNTERS)
     sets = materialize(texts.mapInArrow(
-        _index(counts), "doc_id long, n_shingles long, key binary, unseen long, entries array<long>"), "shingle sets")
+        _index(counts), "doc_id long, n_shingles long, key binary, unseen long, signature array<long>, "
+        "entries array<long>"), "shingle sets")
 
     named = sets.where("key IS NOT NULL AND doc_id IS NOT NULL").groupBy("key")
-    nodes = materialize(named.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("unseen").alias("unseen")),
-                        "distinct sets")
+    nodes = materialize(named.agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("unseen").alias("unseen"),
+                                  F.first("signature").alias("signature")), "distinct sets")
     entries = named.agg(F.min("doc_id").alias("node"), F.first("entries").alias("entries")).select(
         F.explode("entries").alias("entry"), "node")
     shared = materialize(entries.repartition("entry").sortWithinPartitions("entry", "node")

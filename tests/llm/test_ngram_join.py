@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from benefitlens.llm import ngram_join
 
 
@@ -40,3 +42,12 @@ def test_frequent_shingles_are_indexed_in_combinations(spark, monkeypatch):
     frequent = 3 * counts[0].mean() + 20
     assert (counts[0] > frequent).sum() > 100
     assert 5 < len(set(smallest)) < 250
+
+
+def test_signatures_never_differ_in_more_bits_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 30, 146, 3000):
+        both, a, b = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (size, size // 4, size // 9))
+        x, y = (ngram_join.signature(np.concatenate([both, own])) for own in (a, b))
+        bits = sum(int(w).bit_count() for w in (x ^ y).view(np.uint64))
+        assert bits <= len(a) + len(b) and (bits > 0 or size == 1)
