@@ -42,7 +42,8 @@ _NO_ID = np.iinfo(np.int64).min         # stands for null
 _DOCS_AT_ONCE = 256
 _DOCS_DEALT = 2048
 _DOC, _UNSEEN, _FIRST, _COUNTS = range(4)
-_TABLES = "kind int, id long, first long, " + ", ".join(f"x{i} double" for i in range(7))
+_VALUES = 5 + LARGEST_DISCOUNTED
+_TABLES = "kind int, id long, first long, " + ", ".join(f"x{i} double" for i in range(_VALUES))
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -93,7 +94,7 @@ def _deal(hot: np.ndarray, groups: int):
             words, before, docs, learnt = (np.concatenate(x) for x in zip(*_tokens([part])))
             group = (np.where(np.isin(words, hot), words * np.uint64(31) + before, words)
                      % np.uint64(groups)).astype(np.int32)
-            order = np.argsort(group, kind="stable")
+            order = np.lexsort((words, group))      # equal words side by side compress well
             cuts = np.append(np.flatnonzero(np.diff(group[order], prepend=-1)), len(group))
             known, place = np.unique(docs, return_inverse=True)
             parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -112,7 +113,7 @@ def _rows(kind: int, ids: np.ndarray, first: np.ndarray | None = None, *values:
     n = len(ids)
     columns = {"kind": pa.array(np.full(n, kind, np.int32)), "id": pa.array(ids.astype(np.int64)),
                "first": pa.array(np.zeros(n, np.int64) if first is None else first.astype(np.int64))}
-    for i in range(7):
+    for i in range(_VALUES):
         columns[f"x{i}"] = pa.array(values[i].astype(float) if i < len(values) else np.zeros(n))
     return pa.table(columns)
 
@@ -147,9 +148,7 @@ def _learn_and_score(hot: np.ndarray, hot_counts: np.ndarray, total: int, distin
         log_seen = np.where(r > 0, np.log10(np.maximum(r, 1)), 0) - np.where(c > 0, np.log10(np.maximum(c, 1)), 0)
         small = [add(r == k) for k in range(1, LARGEST_DISCOUNTED + 1)]
         result = [_rows(_DOC, ids, None, np.bincount(doc, minlength=len(ids)), add(c > 0), add(log_share), add(log_seen),
-                        add(r > LARGEST_DISCOUNTED))]
-        for k, tokens in enumerate(small, 1):
-            result.append(_rows(_DOC, ids, np.full(len(ids), k), tokens))
+                        add(r > LARGEST_DISCOUNTED), *small)]
         result.append(_rows(_UNSEEN, docs[r == 0], before[r == 0], log_share[r == 0]))
 
         pairs = seen > 0
@@ -205,14 +204,10 @@ def score(docs: DataFrame) -> DataFrame:
     backed = (tables.where(F.col("kind") == _UNSEEN).join(weights, F.col("first") == F.col("p"), "left")
               .select("id", (F.col("x0") + F.coalesce("log_weight", F.lit(0.0))).alias("score")))
     sums = tables.where(F.col("kind") == _DOC)
-    discount = F.lit(0.0)
-    for k in range(1, 6):
-        discount = F.when(F.col("first") == k, F.col("x0") * float(np.log10(d[k - 1]))).otherwise(discount)
-    main = F.col("first") == 0
-    part = lambda c: F.when(main, F.col(c)).otherwise(0.0)
-    rows = sums.select("id", part("x0").alias("n_tokens"), part("x1").alias("n_known"), part("x2").alias("base_score"),
-                       F.when(main, F.col("x3") + F.col("x4") * float(np.log10(KEPT_OF_LARGE))).otherwise(discount)
-                       .alias("score")).unionByName(backed, allowMissingColumns=True)
+    kept = sum((F.col(f"x{4 + k}") * float(np.log10(d[k - 1])) for k in range(1, LARGEST_DISCOUNTED + 1)),
+               F.col("x4") * float(np.log10(KEPT_OF_LARGE)))
+    rows = sums.select("id", F.col("x0").alias("n_tokens"), F.col("x1").alias("n_known"), F.col("x2").alias("base_score"),
+                       (F.col("x3") + kept).alias("score")).unionByName(backed, allowMissingColumns=True)
     names = ("n_tokens", "n_known", "base_score", "score")
     summed = rows.groupBy("id").agg(*[F.sum(c).alias(c) for c in names])
     doc_id = F.when(F.col("id") != int(_NO_ID), F.col("id"))
