@@ -11,7 +11,9 @@ from benefitlens.functions.time import midnight_utc, utc_date
 from benefitlens.operators import timeseries
 from benefitlens.operators.benchmark import compare_costs
 from benefitlens.operators.claim_matching import match_claims
+from benefitlens.operators.forecasting import forecast_costs
 from benefitlens.operators.incremental import mark_literal
+from benefitlens.operators.outliers import large_claims
 from benefitlens.operators.quality import dedupe_with_counts, distinct_valid_rows
 from benefitlens.operators.reserving import estimate_incurred
 from benefitlens.plans.quality import annotated_source
@@ -132,3 +134,16 @@ def industry_cost_benchmark_table(spark: SparkSession, tables_dir: str) -> DataF
               .where("service_date IS NOT NULL AND amount IS NOT NULL")
               .groupBy("company_ein", F.year("service_date").cast("long").alias("service_year")).agg(F.sum("amount").alias("claim_cost")))
     return compare_costs(members, yearly)
+
+
+FORECAST_YEAR = 2024
+
+
+def claim_cost_forecast_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every company's claim cost of 2024 as it could be foreseen when the year began."""
+    return forecast_costs(distinct_valid_rows(annotated_source(spark, tables_dir, "claims")), FORECAST_YEAR)
+
+
+def claim_outliers_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claims far too large for their type, to be reviewed."""
+    return large_claims(distinct_valid_rows(annotated_source(spark, tables_dir, "claims")))
