@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from benefitlens.functions.time import lenient_timestamp, utc_date
 from benefitlens.operators import intervals
+from benefitlens.operators.quality import distinct_valid_rows
+from benefitlens.operators.uncovered import count_uncovered, coverage_breaks
+from benefitlens.plans.quality import annotated_source
 from benefitlens.sources.tables import TableFolder
 
 
@@ -48,3 +52,11 @@ def plan_overlaps_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coverage_spans_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous coverage spans bridging breaks of up to 7 days."""
     return intervals.coverage_spans(TableFolder(spark, tables_dir).feed("plans"))
+
+
+def uncovered_employees_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every break in a company's plan coverage with the employees it left without a plan."""
+    employed_from = utc_date(lenient_timestamp("start_date")).alias("employed_from")
+    people = annotated_source(spark, tables_dir, "employees").select("person_id", "company_ein", employed_from).distinct()
+    breaks = coverage_breaks(distinct_valid_rows(annotated_source(spark, tables_dir, "plans")))
+    return count_uncovered(breaks, people)
