@@ -34,9 +34,13 @@ def near_words(words: DataFrame, known: DataFrame) -> DataFrame:
     longer than all known ones by more than the distance are left out before indexing.
     """
     longest = known.agg(F.max(F.length("known"))).first()[0] or 0
-    entries = known.select("known", F.explode(deletion_keys(F.col("known"))).alias("key"))
-    short = words.where(F.length("word") <= longest + FARTHEST)
-    asked = short.select("word", F.explode(deletion_keys(F.col("word"))).alias("key"))
-    pairs = (asked.join(entries, "key").select("word", "known").distinct()
+    # A word has hundreds of keys: few words are little data but much work, so a fixed number of tasks shares them.
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entries = (known.select("known").repartition(tasks)
+               .select("known", F.explode(deletion_keys(F.col("known"))).alias("key")))
+    asked = (words.where(F.length("word") <= longest + FARTHEST).select("word").repartition(tasks)
+             .select("word", F.explode(deletion_keys(F.col("word"))).alias("key")))
+    # For the same reason the index of known words is never sent whole to every task.
+    pairs = (asked.join(entries.hint("merge"), "key").select("word", "known").distinct()
              .withColumn("distance", F.levenshtein("word", "known", FARTHEST)).where("distance >= 0"))
     return pairs.join(words, "word").join(known, "known")

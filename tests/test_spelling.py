@@ -32,3 +32,11 @@ def test_no_pair_within_the_distance_is_missed(spark):
 def test_nothing_known(spark):
     words = spark.createDataFrame([("a",)], "word string")
     assert near_words(words, spark.createDataFrame([], "known string")).count() == 0
+
+
+def test_the_index_of_known_words_is_not_broadcast(spark):
+    """A small table of known words has an index hundreds of times its size."""
+    words = spark.createDataFrame([("abcd",)], "word string")
+    pairs = near_words(words, spark.createDataFrame([("abcde",)], "known string"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key#" in plan and "HashJoin [key#" not in plan
