@@ -106,7 +106,7 @@ def compress(sequences: list[np.ndarray], symbols: int) -> tuple[list[np.ndarray
 
     Rule i is symbol ``symbols + i``.
     """
-    ends = np.cumsum([len(s) + 1 for s in sequences])
+    ends = np.cumsum([len(s) + 1 for s in sequences], dtype=np.int64)
     line = np.full(ends[-1] if len(ends) else 0, -1)
     inside = np.ones(len(line), bool)
     inside[ends - 1] = False

@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from benefitlens.llm import conversation_repair
-from benefitlens.llm.conversation_repair import compress, repair, transcript_digests
+from benefitlens.llm.conversation_repair import compress, repair, transcript_digests, transfer_matrices
 
 
 def _next(speaker: str, role: str) -> str | None:
@@ -98,3 +98,9 @@ def test_grammar_spells_the_sequences_it_was_given():
 
     assert [[x for s in part for x in spelled(s)] for part in short] == [s.tolist() for s in sequences]
     assert rules and sum(map(len, short)) < sum(map(len, sequences)) / 2
+
+
+def test_sequences_that_are_all_known_need_no_new_grammar():
+    first = transfer_matrices(["ua", "uaua"])
+    assert transfer_matrices(["ua", "uaua"]) == first
+    assert compress([], 3) == ([], [])
