@@ -58,6 +58,16 @@ def test_daily_cost_stream_equals_batch_and_survives_restart(spark, scratch):
                      spark_rows(timeseries.daily_cost(whole)))
 
 
+def test_cost_streams_keep_no_company_days_in_memory(spark, scratch):
+    staged = _stage(spark, os.path.join(scratch, "in"), BATCHES[:1], CLAIMS_SCHEMA)
+    stream = claim_streams.read_claims_stream(spark, staged, 1)
+    daily = claim_streams.daily_cost(stream, os.path.join(scratch, "d"), os.path.join(scratch, "d-cp"))
+    spikes = claim_streams.cost_spikes(stream, _companies(spark), os.path.join(scratch, "s"), os.path.join(scratch, "s-cp"))
+    for query in (daily, spikes):
+        query.awaitTermination()
+        assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+
+
 def test_spike_stream_revises_earlier_windows(spark, scratch):
     staged = _stage(spark, os.path.join(scratch, "in"), BATCHES, CLAIMS_SCHEMA)
     out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
