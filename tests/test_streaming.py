@@ -4,6 +4,7 @@ here file by file (claims and people are made up for the test)."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
@@ -93,6 +94,20 @@ def test_clean_claims_stream_delivers_each_distinct_row_once(spark, scratch):
     assert [(e.claim_id, e.field) for e in errors] == [(5, "company_ein")]
 
 
+def test_clean_claims_stream_compares_copies_received_far_apart(spark, scratch):
+    first = [_claim(i, "11-1111111", 0, 10, 40 * i) for i in range(12)] + [(99, "11-1111111", DAY0, None, None, None)]
+    copies = [first[0], first[11], first[12], _claim(50, "11-1111111", 0, 10, 440), _claim(51, "11-1111111", 0, 10, 200)]
+    staged = _stage(spark, os.path.join(scratch, "in"), [first, copies], CLAIMS_SCHEMA)
+    out = os.path.join(scratch, "out")
+    claim_streams.clean_claims(claim_streams.read_claims_stream(spark, staged, 1), EnrichmentDefaults(None, None, None),
+                               out, os.path.join(scratch, "cp")).awaitTermination()
+    stored = spark.read.parquet(os.path.join(out, "clean"))
+    assert sorted(r["claim_id"] for r in stored.collect()) == [*range(12), 50, 51, 99]
+    # Thirteen days of receipt do not make thirteen files.
+    assert len(stored.where("batch_id = 0").select("_metadata.file_path").distinct().collect()) < 13
+    assert not glob.glob(os.path.join(out, "clean", "batch_id=0", "*/"))
+
+
 def test_roster_stream_equals_batch(spark, scratch):
     people = [[(1, "A", None, "a@acme.example", None, None, None), (2, "B", None, "x@other.example", "22-2222222", None, None)],
               [(3, "C", None, " A@ACME.example", None, None, None), (4, "D", None, "d@blue.example", None, None, None)],
