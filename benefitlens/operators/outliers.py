@@ -27,9 +27,10 @@ def large_claims(claims: DataFrame, threshold: float = 3.5) -> DataFrame:
     rows = (claims.where("amount > 0")
             .select("claim_id", "company_ein", "service_date", "claim_type", "amount", kind.isNotNull().alias("typed"),
                     F.coalesce(kind, F.lit("")).alias("kind"), F.ln(F.col("amount").cast("double")).alias("size")).checkpoint())
+    # One row a type: sent to the claims, since a few types would gather all claims in as many tasks.
     typical = medians(ranked_values(rows, _TYPE, "size"), _TYPE, "size").withColumnRenamed("median", "middle")
-    apart = rows.join(typical, _TYPE).withColumn("distance", F.abs(F.col("size") - F.col("middle")))
+    apart = rows.join(F.broadcast(typical), _TYPE).withColumn("distance", F.abs(F.col("size") - F.col("middle")))
     usual = medians(ranked_values(apart, _TYPE, "distance"), _TYPE, "distance").withColumnRenamed("median", "deviation")
     score = F.try_divide(NORMAL_SCALE * (F.col("size") - F.col("middle")), "deviation")
-    return (apart.join(usual, _TYPE).withColumn("score", score).where(F.col("score") > threshold)
+    return (apart.join(F.broadcast(usual), _TYPE).withColumn("score", score).where(F.col("score") > threshold)
             .select("claim_id", "company_ein", "service_date", "claim_type", "amount", F.exp("middle").alias("typical_amount"), "score"))

@@ -48,3 +48,16 @@ def test_equals_the_plain_version(spark):
 
 def test_empty_table(spark):
     assert large_claims(spark.createDataFrame([], CLAIMS)).count() == 0
+
+
+def test_claims_are_not_gathered_by_type(spark):
+    claims = spark.range(300).selectExpr("id AS claim_id", "'A' AS company_ein", "cast(null AS date) AS service_date",
+                                         "'Dental' AS claim_type", "cast(id + 1 AS decimal(18,2)) AS amount")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = large_claims(claims)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Only the last join's own plan is left: the claims before it are stored or come from a scan.
+    assert "BroadcastHashJoin [typed" in plan and "SortMergeJoin [typed#" not in plan.split("BroadcastExchange")[0]
