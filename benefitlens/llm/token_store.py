@@ -80,19 +80,25 @@ class EliasFano:
         return (high << self.bits) | (low.astype(np.int64) << np.arange(self.bits)).sum(1, dtype=np.int64)
 
 
+# Visible ASCII and composed Latin letters: none of them joins its neighbour when letters are composed.
+_LATIN = "!-~\u00C0-\u012F\u0131-\u024F"
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words' ids.
 
     Right for vocabularies that never join text across ASCII white space and
-    give white space itself no ids. Plain ASCII words are cut by the tokenizer's own
-    split pattern first, since many words share their parts; others are encoded whole,
-    as composing letters comes before folding their case. So are texts that may name a
-    special token, which has an id of its own.
+    give white space itself no ids. Latin words are cut by the tokenizer's own
+    split pattern first, since many words share their parts, and each part goes straight
+    to the tokenizer's model; other words are encoded whole, as composing letters comes
+    before folding their case. So are texts that may name a special token, which has an
+    id of its own.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = False
@@ -101,45 +107,60 @@ class WordEncoder:
         self._parts: dict[str, bytes] = {}
         self._specials = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"] or {}
-        first = (steps.get("pretokenizers") or [steps])[0]
+        first, *others = steps.get("pretokenizers") or [steps]
         keeps_matches = first.get("type") == "Split" and first.get("invert") and first.get("behavior") == "Removed"
-        self._split = regex.compile(first["pattern"]["Regex"]).findall if keeps_matches else lambda word: [word]
+        as_bytes = [(s["type"], s.get("add_prefix_space"), s.get("use_regex")) for s in others] == [("ByteLevel", False, False)]
         # A vocabulary in lower case gives both forms of a letter the same ids.
+        letters = regex.findall(f"[{_LATIN}]", "".join(map(chr, range(0x250))))
         normalizer = self.tokenizer.normalizer
-        self._folds = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self._folds = normalizer is not None and all(normalizer.normalize_str(c) == c.lower() for c in letters)
+        self._latin_text = regex.compile(f"[\\x00-\\x20{_LATIN}]*").fullmatch
+        self._latin_word = regex.compile(f"[{_LATIN}]+").fullmatch if self._folds and keeps_matches and as_bytes else lambda word: None
+        self._split = regex.compile(first["pattern"]["Regex"]).findall if keeps_matches else None
+        self._tokenize = self.tokenizer.model.tokenize
+        to_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._byte_letters = {ord(c): to_bytes(c)[0][0] for c in letters}
 
     def __call__(self, text: str | None) -> bytes:
         """The text's ids as little-endian bytes."""
-        data = (text or "").encode()
-        if any(special in data.lower() for special in self._specials):
+        text = text or ""
+        folded = text.lower()
+        data = folded.encode()
+        if any(special in data for special in self._specials):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        words = data.split()
-        if self._folds:
-            words = [w.lower() if w.isascii() else w for w in words]
+        words = (data if self._folds and self._latin_text(text) else text.encode()).split()
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
             self._parts.clear()
         codes = list(map(self._known.get, words))
         if None in codes:
-            new = {w: w.decode() for w, code in zip(words, codes) if code is None}
-            parts = {w: self._split(text) if text.isascii() and text.isprintable() else [text] for w, text in new.items()}
-            unknown = list({p: None for found in parts.values() for p in found if p not in self._parts})
-            for first in range(0, len(unknown), _WORDS_PER_CALL):
-                self._learn(unknown[first:first + _WORDS_PER_CALL])
-            for word, found in parts.items():
-                self._known[word] = b"".join(map(self._parts.__getitem__, found))
+            others = []
+            for word in {w for w, code in zip(words, codes) if code is None}:
+                text = word.decode()
+                if self._latin_word(text):
+                    self._known[word] = b"".join([self._parts.get(p) or self._part(p) for p in self._split(text.lower())])
+                else:
+                    others.append(text)
+            for first in range(0, len(others), _WORDS_PER_CALL):
+                self._learn(others[first:first + _WORDS_PER_CALL])
             codes = map(self._known.__getitem__, words)
         return b"".join(codes)
 
+    def _part(self, part: str) -> bytes:
+        """Encode a part of a Latin word in lower case."""
+        found = self._tokenize(part if part.isascii() else part.translate(self._byte_letters))
+        ids = self._parts[part] = b"".join([t.id.to_bytes(self.dtype.itemsize, "little") for t in found])
+        return ids
+
     def _learn(self, words: list[str]) -> None:
-        """Encode many parts of words in one call, and tell their ids apart by where they start."""
+        """Encode many words in one call, and tell their ids apart by where they start."""
         coded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         firsts = np.cumsum([0] + [len(w) + 1 for w in words])
         places = np.fromiter((start for start, _ in coded.offsets), np.int64, len(coded.offsets))
         cuts = np.searchsorted(places, firsts) * self.dtype.itemsize
         ids = np.array(coded.ids, self.dtype).tobytes()
         for word, a, b in zip(words, cuts.tolist(), cuts[1:].tolist()):
-            self._parts[word] = ids[a:b]
+            self._known[word.encode()] = ids[a:b]
 
 
 _encoders: dict[str, WordEncoder] = {}

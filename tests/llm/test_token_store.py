@@ -17,3 +17,10 @@ def test_random_texts_get_the_ids_of_the_tokenizer():
         text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 20)))
         ids = np.frombuffer(encode(text), encode.dtype).tolist()
         assert ids == encode.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_latin_words_share_their_parts():
+    encode = WordEncoder(tokenizer_path("word_bpe_49k.json"))
+    text = "Été, été. \"ÉTÉ\""
+    assert np.frombuffer(encode(text), encode.dtype).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(encode._parts) == {"été", ",", ".", '"'}
