@@ -10,18 +10,19 @@ from benefitlens.functions.text import clean_email, load_domain, roster_domain,
 from benefitlens.functions.time import lenient_timestamp
 from benefitlens.operators.quality import (
     ERROR_SCHEMA, POSITION, ROWID_COL, SOURCE_COL, annotate, dedupe_with_counts,
-    distinct_valid_rows, error_rows,
+    distinct_valid_rows, error_rows, store_annotated, told_columns,
 )
 from benefitlens.session import fresh_folder
 from benefitlens.sources.csv import read_feed_csv, write_error_csv
-from benefitlens.sources.lookup import load_domain_lookup, load_enrichment_defaults
+from benefitlens.sources.lookup import EnrichmentDefaults, load_domain_lookup, load_enrichment_defaults
 from benefitlens.sources.tables import SOURCES, TableFolder
 
 
-def annotated_source(spark: SparkSession, tables_dir: str, source: str) -> DataFrame:
+def annotated_source(spark: SparkSession, tables_dir: str, source: str,
+                     defaults: EnrichmentDefaults | None = None) -> DataFrame:
     """One whole source cleaned, resolved, enriched and checked (no watermark)."""
     t = TableFolder(spark, tables_dir)
-    defaults = load_enrichment_defaults(t.table("enrich_defaults"))
+    defaults = defaults or load_enrichment_defaults(t.table("enrich_defaults"))
     feed = t.feed(source, with_position=True)
     if source == "employees":
         lookup = load_domain_lookup(t.table("domain_lookup"))
@@ -44,10 +45,10 @@ def clean_validate_job(spark: SparkSession, tables_dir: str, source: str,
     distinct rows are returned.
     """
     folder = output_dir or fresh_folder(spark, f"clean_validate_{source}")
-    annotated_source(spark, tables_dir, source).write.parquet(f"{folder}/checked")
-    checked = spark.read.parquet(f"{folder}/checked")
+    defaults = load_enrichment_defaults(TableFolder(spark, tables_dir).table("enrich_defaults"))
+    checked = store_annotated(annotated_source(spark, tables_dir, source, defaults), source, defaults, f"{folder}/checked")
     write_error_csv(error_rows(checked), f"{folder}/errors.csv")
-    return distinct_valid_rows(checked)
+    return distinct_valid_rows(checked, told_columns(source, checked.columns, defaults))
 
 
 def clean_validate_employees_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+
 from pyspark.sql import functions as F
 
-from benefitlens.operators.quality import annotate, distinct_valid_rows, error_rows
+from benefitlens.operators.quality import annotate, distinct_valid_rows, error_rows, store_annotated, told_columns
 from benefitlens.sources.lookup import EnrichmentDefaults, load_domain_lookup
 
 EMP = ("person_id long, full_name string, title string, email string, company_ein string, "
@@ -79,3 +82,19 @@ def test_processed_rows_split_into_valid_rejected_and_repeats(spark):
     rejected = annotated.where(F.size("__errors__") > 0).count()
     valid = distinct_valid_rows(annotated).count()
     assert total == valid + rejected + 1
+
+
+def test_stored_rows_group_without_columns_that_have_one_value(spark):
+    day = dt.date(2024, 1, 1)
+    plans = spark.createDataFrame([("111111111", "Dental", "C", day, None, 0), ("11-1111111", "Dental", "C", day, None, 1),
+                                   (None, "Vision", "C", day, None, 2)], PLANS)
+    annotated = annotate("plans", plans, DEFAULTS)
+    folder = f"{tempfile.mkdtemp(prefix='checked-')}/plans"
+    stored = store_annotated(annotated, "plans", DEFAULTS, folder)
+    assert stored.columns == annotated.columns and sorted(stored.collect(), key=str) == sorted(annotated.collect(), key=str)
+    assert spark.read.parquet(folder).columns == [*plans.columns, "__errors__"]
+    valid = distinct_valid_rows(stored, told_columns("plans", stored.columns, DEFAULTS))
+    assert [tuple(r) for r in valid.collect()] == [tuple(r) for r in distinct_valid_rows(annotated).collect()]
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    keys = next(line for line in plan.splitlines() if "Aggregate [" in line).split("Aggregate [")[1].split("]")[0]
+    assert [k.split("#")[0].strip() for k in keys.split(",")] == ["company_ein", "plan_type", "carrier_name", "start_date", "end_date"]
