@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from benefitlens.operators.incremental import event_column, event_time
 from benefitlens.operators.quality import (
-    ERROR_COLUMNS, POSITION, SOURCE_COL, annotate, distinct_valid_rows, error_rows,
+    ERROR_COLUMNS, POSITION, SOURCE_COL, annotate, distinct_valid_rows, error_rows, told_columns,
 )
 from benefitlens.plans.incremental_load import CLEAN_SCHEMA, Dimensions
 from benefitlens.sources.lookup import load_domain_lookup, load_enrichment_defaults
@@ -53,14 +53,17 @@ def load_new_files(spark: SparkSession, feeds: dict[str, str], dimensions: Dimen
             # The file path stays a data column, so repeats collapse only within a file.
             employees = source == "employees"
             annotated = annotate(source, frame, defaults, lookup if employees else None,
-                                 attributes if employees else None).persist()
-            clean = distinct_valid_rows(annotated).drop(FILE_COL)
+                                 attributes if employees else None)
+            told = told_columns(source, annotated.columns, defaults)
+            kept = annotated.drop(*told).persist()
+            checked = kept.withColumns(told).select(*annotated.columns)
+            clean = distinct_valid_rows(checked, told).drop(FILE_COL)
             stored = [c for c in CLEAN_SCHEMA.fieldNames() if c in clean.columns and c != SOURCE_COL]
             clean.select(*stored).write.mode("overwrite").parquet(
                 f"{output_dir}/clean/{SOURCE_COL}={source}/batch_id={batch_id}")
-            error_rows(annotated).select(*ERROR_COLUMNS).write.mode("overwrite").option("header", True) \
+            error_rows(checked).select(*ERROR_COLUMNS).write.mode("overwrite").option("header", True) \
                 .csv(f"{output_dir}/errors/{source}/batch_id={batch_id}")
-            annotated.unpersist()
+            kept.unpersist()
 
         query = (located.writeStream.foreachBatch(write)
                  .option("checkpointLocation", f"{checkpoint_dir}/{source}")
