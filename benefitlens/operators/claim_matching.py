@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from benefitlens.functions.text import strip_whitespace
+from benefitlens.session import ensure_checkpoint_dir
 
 SPAN_DAYS = 32
 _KEY = ["company_ein", "kind"]
@@ -68,7 +69,9 @@ def match_claims(claims: DataFrame, plans: DataFrame) -> DataFrame:
     """
     plans = plans.select("company_ein", _kind("plan_type"), "carrier_name", "start_date", "end_date")
     claims = claims.select("claim_id", "company_ein", "service_date", "claim_type", "amount", _kind("claim_type"))
-    days = claims.where("service_date IS NOT NULL AND kind IS NOT NULL").select(*_KEY, "service_date").distinct()
+    # Stored, because three steps read them: Spark would scan and reduce all claims for each.
+    ensure_checkpoint_dir(claims.sparkSession)
+    days = claims.where("service_date IS NOT NULL AND kind IS NOT NULL").select(*_KEY, "service_date").distinct().checkpoint()
     on = [*_KEY, "service_date"]
     known = days.join(_covered_days(days, plans), on, "left").join(_days_since(days, plans), on, "left")
     covered = F.when(F.col("service_date").isNotNull() & F.col("kind").isNotNull(), F.col("plan").isNotNull())

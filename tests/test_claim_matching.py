@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tempfile
 
 from benefitlens.operators.claim_matching import match_claims
 
@@ -43,3 +44,11 @@ def test_claims_without_any_plan(spark):
     row = match_claims(claims, spark.createDataFrame([], PLANS)).first()
     assert (row["covered"], row["covering_plans"], row["days_since_coverage"]) == (False, 0, None)
     assert match_claims(claims.where("false"), spark.createDataFrame([], PLANS)).count() == 0
+
+
+def test_days_with_claims_are_worked_out_once(spark):
+    path = f"{tempfile.mkdtemp(prefix='claims-')}/claims"
+    spark.createDataFrame([], CLAIMS).write.parquet(path)
+    matched = match_claims(spark.read.parquet(path), spark.createDataFrame([], PLANS))
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("] parquet") == 1         # the claims themselves
