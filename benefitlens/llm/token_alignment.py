@@ -25,6 +25,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,10 @@ def _byte_values() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def _spans(offsets: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
+
+
 def byte_ends(ends: np.ndarray, certain: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Where each token ends: as reported where ``certain``, else counted on by ``sizes``."""
     last = np.maximum.accumulate(np.where(certain, np.arange(len(ends)), -1))
@@ -75,6 +80,10 @@ class Aligner:
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.get_piece_size())]
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in x]) for x in (self.bytes_a, self.bytes_b))
+        # Every id as written before another of its side, at the end of side a, and at the end of a group.
+        self.ids = max(len(self.bytes_a), len(self.bytes_b))
+        self.written = [f"{i}{after}" for after in ",|;" for i in range(self.ids)]
+        self.widths = np.array([len(t) for t in self.written])
         self.code = code_type(len(self.bytes_a), len(self.bytes_b))
         self._recent: dict[str, Alignment | None] = {}
         self._older: dict[str, Alignment | None] = {}
@@ -83,17 +92,17 @@ class Aligner:
         """Ids and byte ends on both sides of a space and ``text``, if both give it back."""
         data = f" {text}".encode()
         coded = self.a.encode(f" {text}", add_special_tokens=False)
-        ids_a, pieces = coded.ids, self.b.encode(text, return_type="proto").pieces
-        ids_b = [p.id for p in pieces]
+        pieces = self.b.encode(text, return_type="offset_mapping", return_bytes=True)
+        ids_a, ids_b = coded.ids, pieces["ids"]
         if any(b"".join(map(table.__getitem__, ids)) != data for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
             return None
         ids_a, ids_b = np.array(ids_a), np.array(ids_b)
-        spans = np.array(coded.offsets)
+        spans = _spans(coded.offsets)
         # A character's first byte is any but 10xxxxxx; its end is where the next one starts.
         starts = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
         whole = np.append(spans[1:, 0] >= spans[:-1, 1], True)
         ends_a = byte_ends(starts[spans[:, 1]], whole, self.sizes_a[ids_a])
-        spans = np.array([(p.begin, p.end) for p in pieces])
+        spans = _spans(pieces["offsets"])
         ends_b = byte_ends(spans[:, 1] + 1, spans[:, 1] > spans[:, 0], self.sizes_b[ids_b])
         return ids_a, ends_a, ids_b, ends_b
 
@@ -110,18 +119,25 @@ class Aligner:
             return
         ids_a, ends_a, ids_b, ends_b = tokens
         cuts, to_a, to_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        links = (ids_a[to_a].astype(self.code) * self.code.type(len(self.bytes_b)) + ids_b[to_b].astype(self.code))
-        text_a, text_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-        groups, a, b = [], 0, 0
-        for i, j in zip((to_a + 1).tolist(), (to_b + 1).tolist()):
-            groups.append(f"{','.join(text_a[a:i])}|{','.join(text_b[b:j])}")
-            a, b = i, j
-        last = np.searchsorted(cuts, bounds) + 1
-        first = np.append(0, last[:-1])
-        n_a = np.diff(np.append(-1, to_a[last - 1])).tolist()
-        n_b = np.diff(np.append(-1, to_b[last - 1])).tolist()
-        for stretch, i, j, x, y in zip(stretches, first.tolist(), last.tolist(), n_a, n_b):
-            self._recent[stretch] = (x, y, ";".join(groups[i:j]), links[i:j].tobytes())
+        links = (ids_a[to_a].astype(self.code) * self.code.type(len(self.bytes_b)) + ids_b[to_b].astype(self.code)).tobytes()
+        written, ends = self._write(ids_a, to_a, ids_b, to_b)
+        # Places of each stretch in the cuts, the tokens of both sides, the links and the written groups.
+        last = np.searchsorted(cuts, bounds)
+        places = np.stack([to_a[last] + 1, to_b[last] + 1, (last + 1) * self.code.itemsize, ends[last]], axis=1).tolist()
+        a = b = link = at = 0
+        for stretch, (next_a, next_b, next_link, end) in zip(stretches, places):
+            self._recent[stretch] = (next_a - a, next_b - b, written[at:end - 1], links[link:next_link])
+            a, b, link, at = next_a, next_b, next_link, end
+
+    def _write(self, ids_a: np.ndarray, to_a: np.ndarray, ids_b: np.ndarray, to_b: np.ndarray) -> tuple[str, np.ndarray]:
+        """All groups as ``a1,a2|b1;``, and where each one ends; ``to_a`` and ``to_b`` are their last tokens."""
+        in_a, in_b = np.diff(to_a, prepend=-1), np.diff(to_b, prepend=-1)
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        order[np.arange(len(ids_a)) + np.repeat(to_b + 1 - in_b, in_a)] = ids_a
+        order[np.arange(len(ids_b)) + np.repeat(to_a + 1, in_b)] = ids_b
+        order[to_a + to_b + 1 - in_b] += self.ids
+        order[to_a + to_b + 1] += 2 * self.ids
+        return "".join(map(self.written.__getitem__, order.tolist())), np.cumsum(self.widths[order])[to_a + to_b + 1]
 
     def _remember(self, stretches: set[str]) -> None:
         if len(self._recent) > _REMEMBERED:

@@ -70,6 +70,12 @@ def test_ends_inside_a_character_are_counted_on():
     assert byte_ends(ends, certain, sizes).tolist() == [2, 3, 5, 6, 7]
 
 
+def test_groups_are_written_with_their_ends(aligner):
+    written, ends = aligner._write(np.array([7, 300, 5]), np.array([1, 2]), np.array([40, 6, 31000]), np.array([0, 2]))
+    assert written == "7,300|40;5|6,31000;"
+    assert ends.tolist() == [9, 19]
+
+
 def test_links_are_counted_over_all_documents(spark, aligner):
     rows = [(1, "a common text"), (2, "a common text"), (3, None), (4, ""), (5, "日本 text " * 3000), (6, "with ▁ inside"), (6, "twice")]
     df = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, links int").repartition(3)
