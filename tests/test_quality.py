@@ -98,3 +98,13 @@ def test_stored_rows_group_without_columns_that_have_one_value(spark):
     plan = valid._jdf.queryExecution().optimizedPlan().toString()
     keys = next(line for line in plan.splitlines() if "Aggregate [" in line).split("Aggregate [")[1].split("]")[0]
     assert [k.split("#")[0].strip() for k in keys.split(",")] == ["company_ein", "plan_type", "carrier_name", "start_date", "end_date"]
+
+
+def test_company_domain_is_told_by_the_stored_email(spark):
+    folder = f"{tempfile.mkdtemp(prefix='checked-')}/employees"
+    annotated = annotate("employees", _employees(spark), DEFAULTS, _lookup(spark), _attributes(spark))
+    stored = store_annotated(annotated, "employees", DEFAULTS, folder)
+    assert "company_domain" not in spark.read.parquet(folder).columns
+    assert sorted(stored.collect(), key=str) == sorted(annotated.collect(), key=str)
+    valid = distinct_valid_rows(stored, told_columns("employees", stored.columns, DEFAULTS))
+    assert sorted(valid.collect(), key=str) == sorted(distinct_valid_rows(annotated).collect(), key=str)
